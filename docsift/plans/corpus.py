@@ -386,3 +386,27 @@ class Corpus:
         eff = eff.withColumn("_delta", F.col("n_added") - F.col("n_deleted"))
         with_total = running_total(eff, ["coll_name"], ["received_at", "batch_id"], "_delta", "live_after")
         return with_total.drop("_delta")
+
+    @cached_property
+    def self_matches(self) -> DataFrame:
+        """(qid, batch_id, seq): rows a committed request adds that its own delete would match.
+
+        They stay live: a delete only applies to documents added before it.
+        """
+        cl = self.delete_clauses_all.join(self.committed.select(F.col("batch_id").alias("qid")), "qid", "left_semi")
+        points = C.document_points(self.committed_values, token_col="tokens")
+
+        def same_request(hits: DataFrame) -> DataFrame:
+            return hits.filter(F.col("batch_id") == F.col("qid"))
+
+        matched = C.match_objects(cl, points, [], doc_filter=same_request)
+        return matched.select("qid", "batch_id", "seq").distinct()
+
+    def collection_values(self, coll_name: str) -> DataFrame:
+        """Live typed values of one collection, one row per (document, field)."""
+        return self.live_values.filter(F.col("coll_name") == coll_name)
+
+    def declared_fields(self, coll_name: str) -> list:
+        """Declared fields of a registered collection, in order (schema-sized, read on the driver)."""
+        rows = self.fields.filter(F.col("coll_name") == coll_name).orderBy("position").collect()
+        return [(r["field"], r["type"], r["sort"], r["stored"]) for r in rows]

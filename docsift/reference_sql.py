@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state."""
+
+ORACLES: dict[str, str] = {}
