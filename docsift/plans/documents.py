@@ -311,3 +311,38 @@ def index_size_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     )
     sizes = files.groupBy("coll_name").agg(F.sum("size").cast("bigint").alias("bytes"))
     return sizes.select("coll_name", "bytes", render_size(F.col("bytes")).alias("size"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
+DEDUPE_REDELIVERED_BATCHES_SQL = """
+WITH b AS (
+  SELECT batch_id, any_value(coll_name) AS coll_name, any_value(received_at) AS received_at, count(*) AS deliveries
+  FROM doc_batches GROUP BY batch_id
+),
+r AS (SELECT batch_id, count(DISTINCT seq) AS rows, count(*) AS copies_of_rows FROM doc_rows GROUP BY batch_id)
+SELECT batch_id, b.coll_name, b.received_at, coalesce(b.deliveries, 0) AS deliveries,
+       coalesce(r.rows, 0) AS rows, coalesce(r.copies_of_rows, 0) AS copies_of_rows
+FROM b FULL JOIN r USING (batch_id)
+"""
+
+REGISTER_COLLECTIONS_SQL = """
+WITH valid AS (
+  SELECT * FROM collections
+  WHERE len(fields) > 0 AND list_bool_and(list_transform(fields, lambda f:
+        coalesce(trim(f.field) <> '', false)
+    AND coalesce(lower(f.type) IN ('string', 'text', 'store', 'int', 'long', 'float', 'double', 'date', 'binary'), false)
+    AND (f.sort IS NULL OR trim(f.sort) = '' OR lower(f.sort) IN ('sorted', 'sortedset', 'numeric', 'sortednumeric'))))
+),
+chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY coll_name ORDER BY opened_at, def_id) AS rn FROM valid)
+  WHERE rn = 1
+),
+flat AS (SELECT coll_name, def_id, realtime, fields, generate_subscripts(fields, 1) AS i FROM chosen)
+SELECT coll_name, CAST(i AS INTEGER) AS position, lower(fields[i].field) AS field, lower(fields[i].type) AS type,
+       CASE WHEN fields[i].sort IS NULL OR trim(fields[i].sort) = '' THEN NULL ELSE lower(fields[i].sort) END AS sort,
+       CASE WHEN fields[i].store IS NOT NULL AND trim(fields[i].store) <> '' THEN lower(fields[i].store) = 'yes'
+            ELSE lower(fields[i].type) IN ('string', 'store') END AS stored,
+       coalesce(lower(realtime) IN ('true', 'yes', 'on', 't', 'y', '1'), false) AS realtime,
+       def_id
+FROM flat
+"""
