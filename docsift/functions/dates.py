@@ -12,36 +12,26 @@ from pyspark.sql import functions as F
 # Offset of the service's local time (UTC+8) in milliseconds.
 LOCAL_OFFSET_MS = 8 * 3600 * 1000
 
-# Accepted shapes after the epoch-millis rule and the fraction cut, in the order
-# they are tried. Each is (regex over the whole text, has a time part).
-DATE_SHAPES = [
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", True),  # yyyy-MM-dd HH:mm:ss
-    (r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})$", True),  # yyyyMMddHHmmss
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$", True),  # yyyy-MM-dd'T'HH:mm:ss
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", False),  # yyyy-MM-dd
-    (r"^([0-9]{4})([0-9]{2})([0-9]{2})$", False),  # yyyyMMdd
-    (r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", False),  # yyyy/MM/dd
-    (r"^([0-9]{4})\.([0-9]{2})\.([0-9]{2})$", False),  # yyyy.MM.dd
-]
+# Accepted shapes after the epoch-millis rule and the fraction cut; each must
+# match the whole text:
+#   yyyy-MM-dd HH:mm:ss, yyyy-MM-dd'T'HH:mm:ss, yyyyMMddHHmmss  (date and time)
+#   yyyy-MM-dd, yyyyMMdd, yyyy/MM/dd, yyyy.MM.dd                  (date only)
+DATE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$|^[0-9]{14}$"
+DATE_ONLY_SHAPE = r"^[0-9]{4}([-/.]?)[0-9]{2}\1[0-9]{2}$"
 
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def _from_digits(digits: Column) -> Column:
+    """TIMESTAMP_NTZ of 14 digits yyyyMMddHHmmss with in-range parts, else null."""
+    def part(start: int, n: int) -> Column:
+        return F.substring(digits, start, n).cast("int")
 
-
-def _shape_value(text: Column, pattern: str, has_time: bool) -> Column:
-    y, mo, d = (_part(text, pattern, i) for i in (1, 2, 3))
-    if has_time:
-        h, mi, s = (_part(text, pattern, i) for i in (4, 5, 6))
-    else:
-        h = mi = s = F.lit(0)
-    in_range = (h < 24) & (mi < 60) & (s < 60)
-    made = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
-    return F.when(text.rlike(pattern) & in_range, made)
+    h, mi, s = part(9, 2), part(11, 2), part(13, 2)
+    made = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), h, mi, s)
+    return F.when((h < 24) & (mi < 60) & (s < 60), made)
 
 
 def epoch_ms_to_local(ms: Column) -> Column:
@@ -60,11 +50,15 @@ def parse_local_ts(raw: Column) -> Column:
     Rules in order: exactly 13 digits are epoch millis; a text longer than 19
     characters is cut at a '.' at index 19 (otherwise invalid); the length must
     then be 6 to 19 and one shape must match the whole text with in-range parts.
+    Every shape is brought to 14 digits (yyyyMMddHHmmss) and parsed once.
     """
     is_epoch = raw.rlike(r"^[0-9]{13}$")
     cut = F.when(F.length(raw) <= 19, raw).when(F.substring(raw, 20, 1) == ".", F.substring(raw, 1, 19))
-    shaped = F.coalesce(*[_shape_value(cut, p, t) for p, t in DATE_SHAPES])
-    shaped = F.when(F.length(cut).between(6, 19), shaped)
+    digits = F.regexp_replace(cut, "[^0-9]", "")
+    canonical = F.when(cut.rlike(DATE_TIME_SHAPE), digits).when(
+        cut.rlike(DATE_ONLY_SHAPE), F.concat(digits, F.lit("000000"))
+    )
+    shaped = F.when(F.length(cut).between(6, 19), _from_digits(canonical))
     return F.when(is_epoch, epoch_ms_to_local(raw.cast("bigint"))).otherwise(shaped)
 
 

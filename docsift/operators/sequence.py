@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docsift.session import checkpoint_dir
+from docsift.session import checkpoint_dir, materialize
 
 
 def running_total(
@@ -37,7 +37,7 @@ def running_total(
         df.withColumn("_val", val.cast("bigint"))
         .repartitionByRange(n, *keys)
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_val").alias("_tot"))
     spec = Window.partitionBy(*group_cols) if group_cols else Window

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
+
+
 def small_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only after checking it has at most `limit` rows.
 
     Used for schema-sized sides (declared fields, per-field statistics). Beyond
     the limit the side is left to a shuffle join, which AQE may still turn
-    into a broadcast from measured sizes.
+    into a broadcast from measured sizes. The check runs once per DataFrame.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    seen = _CHECKED.get(id(df))
+    if seen is None or seen[0] is not df:
+        seen = (df, df.limit(limit + 1).count() <= limit)
+        _CHECKED[id(df)] = seen
+    return F.broadcast(df) if seen[1] else df

@@ -34,7 +34,7 @@ from docsift.operators.documents import coerce_field_values, parse_documents
 from docsift.operators.schema import register_collections
 from docsift.operators.sequence import dense_number, running_total
 from docsift.operators.util import small_broadcast
-from docsift.session import checkpoint_dir
+from docsift.session import checkpoint_dir, materialize
 from docsift.sources import tables
 
 ORDER = ["received_at", "batch_id"]
@@ -45,13 +45,43 @@ def _before(a_ts: str, a_id: str, b_ts: str, b_id: str):
     return (F.col(a_ts) < F.col(b_ts)) | ((F.col(a_ts) == F.col(b_ts)) & (F.col(a_id) < F.col(b_id)))
 
 
+_SHARED: dict = {}
+
+
+def _input_signature(spark: SparkSession, base_dir: str) -> tuple:
+    """Sizes and modification times of the request tables (driver-side file listing)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for name in ("collections", "doc_batches", "doc_rows"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            sig.append((name, int(summary.getLength()), int(summary.getFileCount()), int(fs.getFileStatus(path).getModificationTime())))
+    return tuple(sig)
+
+
 class Corpus:
     """All document collections built from one folder of request tables.
 
     as_of: only requests received at or before this local time are applied
     (the filter is pushed to the request scan).
+
+    Corpus.shared(spark, folder) returns one instance per session, folder and
+    unchanged input files, so several jobs of one application reuse the
+    materialized stages instead of rebuilding them.
     """
 
+    @classmethod
+    def shared(cls, spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> "Corpus":
+        key = (id(spark), base_dir, as_of, _input_signature(spark, base_dir))
+        found = _SHARED.get(key)
+        if found is None or found.spark is not spark:
+            found = cls(spark, base_dir, as_of)
+            _SHARED[key] = found
+        return found
+
     def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None):
         self.spark = spark
         self.base_dir = base_dir
@@ -67,7 +97,7 @@ class Corpus:
     @cached_property
     def fields(self) -> DataFrame:
         """Registered fields (one row per declared field of each registered collection)."""
-        return register_collections(self.collections).checkpoint(eager=True)
+        return register_collections(self.collections).cache()
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -81,10 +111,14 @@ class Corpus:
     def rows(self) -> DataFrame:
         return tables.request_rows(self.spark, self.base_dir)
 
+    @cached_property
+    def collection_names(self) -> DataFrame:
+        """Registered collection names (schema-sized, broadcast after a size check)."""
+        return small_broadcast(self.fields.select("coll_name").distinct().cache())
+
     @cached_property
     def registered_requests(self) -> DataFrame:
-        names = small_broadcast(self.fields.select("coll_name").distinct())
-        return self.requests.join(names, "coll_name")
+        return self.requests.join(self.collection_names, "coll_name")
 
     # ---- documents ------------------------------------------------------------
 
@@ -99,7 +133,7 @@ class Corpus:
         df = df.withColumn(
             "tokens", F.when(F.col("type") == "text", tokenize_values(F.col("vals")))
         )
-        return df.checkpoint(eager=True)
+        return df.transform(materialize)
 
     # ---- delete queries -------------------------------------------------------
 
@@ -116,7 +150,7 @@ class Corpus:
         dels = self.delete_entries
         entries = C.explode_entries(dels.filter("_ok"), F.col("_objs"), self.fields, ["qid", "coll_name", "received_at"])
         typed = C.typed_clauses(entries, "raw")
-        return C.finish_clauses(typed, ["received_at", "malformed"]).checkpoint(eager=True)
+        return C.finish_clauses(typed, ["received_at", "malformed"]).cache()
 
     @cached_property
     def bad_delete(self) -> DataFrame:
@@ -170,13 +204,13 @@ class Corpus:
             ((F.col("min_n") != F.col("max_n")) | (F.col("min_bw") != F.col("max_bw")) | (F.col("min_bw") < 0)).alias(
                 "internal_break"
             ),
-        ).checkpoint(eager=True)
+        ).cache()
 
     @cached_property
     def _static(self) -> DataFrame:
         """Per distinct request: the first static reason to reject it, if any."""
         reqs = self.requests.select("batch_id", "coll_name", "received_at", "delete_json")
-        names = small_broadcast(self.fields.select("coll_name").distinct().withColumn("_reg", F.lit(True)))
+        names = self.collection_names.withColumn("_reg", F.lit(True))
         docs = self._doc_checks.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("n_rows"), F.sum(1 - F.col("doc_ok")).alias("n_bad_docs")
         )
@@ -194,7 +228,7 @@ class Corpus:
             "received_at",
             reason.alias("static_reason"),
             F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        ).checkpoint(eager=True)
+        ).cache()
 
     def _statuses_given(self, fixed: DataFrame) -> DataFrame:
         """Per request: committed flag and dimension break, given widths fixed so far."""
@@ -293,7 +327,7 @@ class Corpus:
             F.when(reason.isNull(), F.lit(0)).otherwise(F.coalesce("bad_rows", F.lit(0))).cast("int").alias("bad_rows"),
             "n_rows",
         )
-        return out.checkpoint(eager=True)
+        return out.transform(materialize)
 
     # ---- committed effects ------------------------------------------------------
 
@@ -339,7 +373,7 @@ class Corpus:
             "batch_id",
             "seq",
             "coll_name",
-        ).checkpoint(eager=True)
+        ).transform(materialize)
 
     @cached_property
     def code_of(self) -> DataFrame:
@@ -361,7 +395,7 @@ class Corpus:
             "ins_order",
             "received_at",
         )
-        return out.checkpoint(eager=True)
+        return out.transform(materialize)
 
     @cached_property
     def live_values(self) -> DataFrame:
@@ -410,3 +444,13 @@ class Corpus:
         """Declared fields of a registered collection, in order (schema-sized, read on the driver)."""
         rows = self.fields.filter(F.col("coll_name") == coll_name).orderBy("position").collect()
         return [(r["field"], r["type"], r["sort"], r["stored"]) for r in rows]
+
+    def text_index(self, collections: list[str] | None = None):
+        """The text index over live documents of `collections` (None = all), built once."""
+        from docsift.plans.index import TextIndex
+
+        key = tuple(collections) if collections is not None else None
+        cache = self.__dict__.setdefault("_indexes", {})
+        if key not in cache:
+            cache[key] = TextIndex(self, collections)
+        return cache[key]

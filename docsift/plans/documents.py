@@ -22,36 +22,36 @@ DOCUMENT_COLLECTIONS = ["notices", "goods", "test"]
 
 def register_collections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registered fields: the first valid definition per collection name."""
-    return Corpus(spark, base_dir).fields
+    return Corpus.shared(spark, base_dir).fields
 
 
 def parse_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw texts of every declared field of every document of a registered collection."""
-    return Corpus(spark, base_dir).parsed.select(
+    return Corpus.shared(spark, base_dir).parsed.select(
         "batch_id", "seq", "coll_name", "field", "type", "is_list", "values"
     )
 
 
 def coerce_field_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed values per (document, field) and whether they are all valid."""
-    return Corpus(spark, base_dir).coerced.select(
+    return Corpus.shared(spark, base_dir).coerced.select(
         "batch_id", "seq", "field", "type", "ok", "n_values", "long_values", "double_values", "bytes_values"
     )
 
 
 def normalize_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every non-blank date value parsed to UTC+8 wall time and epoch millis."""
-    return _normalize_dates(Corpus(spark, base_dir).parsed)
+    return _normalize_dates(Corpus.shared(spark, base_dir).parsed)
 
 
 def validate_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commit or reject-whole decision per request, with the first reason."""
-    return Corpus(spark, base_dir).statuses.select("batch_id", "coll_name", "status", "reason", "bad_rows")
+    return Corpus.shared(spark, base_dir).statuses.select("batch_id", "coll_name", "status", "reason", "bad_rows")
 
 
 def check_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fixed value count (and binary byte width) per point field, and documents breaking it."""
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     widths = c.widths
     st = c.statuses.select("batch_id", "status", "reason")
     pv = c._point_values.join(st, "batch_id").filter(
@@ -80,7 +80,7 @@ def check_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def derive_sort_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Declared sort keys of live documents; sorted/numeric kinds flag several values."""
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     v = c.live_values.filter(F.col("sort").isNotNull() & (F.col("type") != "binary"))
     t = F.col("type")
     texts = F.filter(F.col("vals"), lambda x: ~x.rlike(r"^\s*$"))
@@ -140,7 +140,7 @@ def stored_projection(c: Corpus, coll_name: str) -> DataFrame:
 
 def project_stored_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every live notice as its stored fields (tags as the list of its values)."""
-    shaped = stored_projection(Corpus(spark, base_dir), "notices")
+    shaped = stored_projection(Corpus.shared(spark, base_dir), "notices")
     return shaped.select(
         "batch_id",
         "seq",
@@ -166,12 +166,12 @@ def dedupe_redelivered_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def live_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents live after all requests, with their insertion order."""
-    return Corpus(spark, base_dir).live
+    return Corpus.shared(spark, base_dir).live
 
 
 def apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents removed by each committed delete query (the first one that matched)."""
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     return c.removals.join(c.code_of, ["batch_id", "seq"], "left").select(
         F.col("del_batch_id").cast("bigint"), "batch_id", "seq", F.coalesce("code", F.lit("")).alias("code")
     )
@@ -179,7 +179,7 @@ def apply_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests that both delete and add: what was removed, and proof own rows survive."""
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     reqs = c.committed.join(c.requests.filter(F.col("delete_json").isNotNull()).select("batch_id"), "batch_id")
     eff = c.request_effects.select("batch_id", "n_deleted", "n_added")
     reqs = reqs.join(eff, "batch_id").filter(F.col("n_added") > 0)
@@ -209,26 +209,26 @@ SNAPSHOT_TIME = dt.datetime(2026, 11, 15, 0, 0, 0)
 
 def snapshot_as_of(spark: SparkSession, base_dir: str, as_of: dt.datetime = SNAPSHOT_TIME) -> DataFrame:
     """Collections as they stood at `as_of`: only requests received by then are read."""
-    return Corpus(spark, base_dir, as_of=as_of).live.select("batch_id", "seq", "coll_name", "code", "ins_order")
+    return Corpus.shared(spark, base_dir, as_of=as_of).live.select("batch_id", "seq", "coll_name", "code", "ins_order")
 
 
 def ingest_doc_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request: status and its effect on the live collection."""
-    return Corpus(spark, base_dir).request_effects.select(
+    return Corpus.shared(spark, base_dir).request_effects.select(
         "batch_id", "coll_name", "status", "n_deleted", "n_added", "live_after"
     )
 
 
 def compact_collection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live documents renumbered densely (docno = insertion order) per collection."""
-    return Corpus(spark, base_dir).live.select(
+    return Corpus.shared(spark, base_dir).live.select(
         "coll_name", F.col("ins_order").alias("docno"), "batch_id", "seq", "code"
     )
 
 
 def collection_field_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document collection and declared field: live documents carrying a value."""
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     fields = c.fields.filter(F.col("coll_name").isin(*DOCUMENT_COLLECTIONS))
     counts = (
         c.live_values.filter(F.col("n_values") > 0)
@@ -246,7 +246,7 @@ def collection_field_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def match_all_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live document count per document collection (a match-all query)."""
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     names = spark.createDataFrame([(n,) for n in DOCUMENT_COLLECTIONS], "coll_name string")
     counts = c.live.groupBy("coll_name").agg(F.count(F.lit(1)).alias("n"))
     return names.join(counts, "coll_name", "left").select(
@@ -258,7 +258,7 @@ def collection_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per registered collection: live documents, declared field count, realtime flag."""
     from docsift.plans import district, logs
 
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     settings = registered_settings(c.collections).select("coll_name", "n_fields", "realtime")
     docs = c.live.groupBy("coll_name").agg(F.count(F.lit(1)).alias("n"))
     log_n = logs.log_view(spark, base_dir).agg(F.count(F.lit(1)).alias("n")).withColumn("coll_name", F.lit("logserver"))
@@ -294,11 +294,11 @@ def index_size_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     from docsift.plans.index import TextIndex
     from docsift.session import checkpoint_dir
 
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     out = out_dir or os.path.join(checkpoint_dir(spark), f"collections-{uuid.uuid4().hex[:12]}")
     values = c.live_values.select("coll_name", "batch_id", "seq", "field", "vals", "long_values", "double_values")
     values.write.partitionBy("coll_name").parquet(f"{out}/docs")
-    TextIndex(c).postings.write.partitionBy("coll_name").parquet(f"{out}/postings")
+    c.text_index().postings.write.partitionBy("coll_name").parquet(f"{out}/postings")
     files = (
         spark.read.parquet(f"{out}/docs")
         .select("coll_name", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docsift.operators import analysis as A
 from docsift.plans.corpus import Corpus
+from docsift.session import materialize
 
 
 class TextIndex:
@@ -30,7 +31,7 @@ class TextIndex:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return A.postings(self.tokens).checkpoint(eager=True)
+        return A.postings(self.tokens).transform(materialize)
 
     @cached_property
     def lengths(self) -> DataFrame:

@@ -116,7 +116,7 @@ def search(
     hits = docs.filter(cond).select("batch_id", "seq", "code", "ins_order")
     text_rows = [r for r in rows if r["type"] == "text"]
     if text_rows:
-        index = index or TextIndex(corpus, [coll_name])
+        index = index or corpus.text_index([coll_name])
         mult: dict[tuple[str, str], int] = {}
         for r in text_rows:
             mult[(r["field"], r["eq_key"])] = mult.get((r["field"], r["eq_key"]), 0) + 1
@@ -231,7 +231,7 @@ def run_queries(corpus: Corpus, index: TextIndex, queries: DataFrame, k: Column)
 
 
 def _notices(spark: SparkSession, base_dir: str) -> Corpus:
-    return Corpus(spark, base_dir)
+    return Corpus.shared(spark, base_dir)
 
 
 def _filter(spark: SparkSession, base_dir: str, query: dict, extra: list[str] | None = None) -> DataFrame:
@@ -355,7 +355,7 @@ def search_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
 def bm25_should(spark: SparkSession, base_dir: str, chars: str = "会议通知会", k: int = 10) -> DataFrame:
     """Live notices with a title token made only of `chars`, ranked by summed BM25 of each char."""
     c = _notices(spark, base_dir)
-    index = TextIndex(c, ["notices"])
+    index = c.text_index(["notices"])
     title = index.tokens.filter((F.col("coll_name") == "notices") & (F.col("field") == "title"))
     required = title.filter(F.exists("tokens", lambda t: only_chars_of(t, F.lit(chars)))).select("batch_id", "seq")
     counts: dict[str, int] = {}
@@ -380,14 +380,14 @@ def bm25_should(spark: SparkSession, base_dir: str, chars: str = "会议通知
 
 def parse_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every logged index search checked: ok, none (matches nothing) or error, with paging."""
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     return parsed_requests(c, base_dir).select("req_id", "status", "offset", "lim", "n_clauses")
 
 
 def run_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid logged index search answered with its page of hits against the final collections."""
-    c = Corpus(spark, base_dir)
-    index = TextIndex(c)
+    c = Corpus.shared(spark, base_dir)
+    index = c.text_index()
     reqs = parsed_requests(c, base_dir).filter(F.col("status") == "ok")
     reqs = reqs.withColumn("qid", F.sha2(F.concat_ws("\u0001", "coll_name", "body"), 256))
     queries = reqs.groupBy("qid", "coll_name", "body").agg(F.max(F.col("offset") + F.col("lim")).alias("k"))
@@ -399,8 +399,8 @@ def run_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_search(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Logged title-only queries against notices, top `k` per query by BM25 over title."""
-    c = Corpus(spark, base_dir)
-    index = TextIndex(c, ["notices"])
+    c = Corpus.shared(spark, base_dir)
+    index = c.text_index(["notices"])
     reqs = tables.read_table(spark, base_dir, "search_requests", ["req_id", "endpoint", "coll_name", "body"])
     reqs = reqs.filter((F.col("endpoint") == "index/search") & (F.col("coll_name") == "notices"))
     v = F.try_parse_json("body")
@@ -419,7 +419,7 @@ def batch_search(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 def unsearchable_field_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logged searches that name a store/binary field, or a point field holding several values."""
-    c = Corpus(spark, base_dir)
+    c = Corpus.shared(spark, base_dir)
     reqs = tables.read_table(spark, base_dir, "search_requests", ["req_id", "endpoint", "coll_name", "body"])
     reqs = reqs.filter(F.col("endpoint") == "index/search")
     objs, ok = C.json_objects(F.col("body"), allow_array=False)

@@ -13,7 +13,7 @@ TEXT_COLLECTIONS = ["notices", "goods"]
 
 
 def _index(spark: SparkSession, base_dir: str) -> TextIndex:
-    return TextIndex(Corpus(spark, base_dir), TEXT_COLLECTIONS)
+    return Corpus.shared(spark, base_dir).text_index(TEXT_COLLECTIONS)
 
 
 def tokenize_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,3 +51,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="docsift-ckpt-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running docsift jobs")
+
+
+def materialize(df, label: str = "stage"):
+    """Write `df` once as Parquet in the shared checkpoint folder and read it back.
+
+    This pins a wide intermediate table for reuse by several later stages and
+    cuts its lineage (a lost executor re-reads the files instead of recomputing
+    the stages before it), computing the input a single time.
+    """
+    import os
+    import uuid
+
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
