@@ -212,6 +212,8 @@ def range_matches(ranges: DataFrame, points: DataFrame, carry: list[str]) -> Dat
     VALUES_PER_BIN values per bin; a range expands to the bins it overlaps and
     joins the points of those bins only.
     """
+    fields = small_broadcast(ranges.select("coll_name", "field").distinct())
+    points = points.join(fields, ["coll_name", "field"], "left_semi")
     finite = points.filter(~F.isnan("sk") & (F.abs("sk") < float("inf")))
     stats = finite.groupBy("coll_name", "field").agg(
         F.min("sk").alias("_mn"), F.max("sk").alias("_mx"), F.count(F.lit(1)).alias("_n")

@@ -111,6 +111,11 @@ class Corpus:
     def rows(self) -> DataFrame:
         return tables.request_rows(self.spark, self.base_dir)
 
+    @cached_property
+    def field_rows(self) -> list:
+        """Registered fields on the driver (schema-sized: one row per declared field)."""
+        return self.fields.orderBy("coll_name", "position").collect()
+
     @cached_property
     def collection_names(self) -> DataFrame:
         """Registered collection names (schema-sized, broadcast after a size check)."""
@@ -267,7 +272,7 @@ class Corpus:
         The loop runs at most once per declared point field.
         """
         fixed_rows: list = []
-        max_rounds = self.fields.filter(F.col("type").isin(*POINT_TYPES)).count() + 1
+        max_rounds = sum(1 for r in self.field_rows if r["type"] in POINT_TYPES) + 1
         for _ in range(max_rounds):
             fixed = self.spark.createDataFrame(fixed_rows, self._FIXED_SCHEMA)
             st = self._statuses_given(fixed).filter("committed").select("batch_id")
@@ -345,16 +350,46 @@ class Corpus:
         """(batch_id, seq, coll_name, received_at) of every added document."""
         return self.committed_values.select("batch_id", "seq", "coll_name", "received_at").distinct()
 
+    @cached_property
+    def committed_terms(self) -> DataFrame:
+        """Postings of committed documents: (coll_name, field, term, batch_id, seq, tf).
+
+        Built once; delete matching uses it for text clauses and the search
+        postings are its live rows.
+        """
+        from docsift.operators.analysis import postings, token_table
+
+        return postings(token_table(self.committed_values)).transform(materialize)
+
+    def _points(self, values: DataFrame, terms: DataFrame) -> DataFrame:
+        """Searchable points: typed values of non-text fields plus term rows of text fields."""
+        others = C.document_points(values.filter(F.col("type") != "text"))
+        text = terms.select(
+            "coll_name",
+            "field",
+            F.lit("text").alias("type"),
+            "batch_id",
+            "seq",
+            F.col("term").alias("eq_key"),
+            F.col("term").alias("v_s"),
+            F.lit(None).cast("bigint").alias("v_l"),
+            F.lit(None).cast("double").alias("v_d"),
+            F.lit(None).cast("double").alias("sk"),
+        )
+        return others.unionByName(text)
+
+    @cached_property
+    def _committed_delete_clauses(self) -> DataFrame:
+        return self.delete_clauses_all.join(self.committed.select(F.col("batch_id").alias("qid")), "qid", "left_semi")
+
     @cached_property
     def removals(self) -> DataFrame:
         """Per removed document: the first committed delete request that matched it.
 
         Columns: del_batch_id, del_received_at, batch_id, seq, coll_name.
         """
-        cl = self.delete_clauses_all.join(
-            self.committed.select(F.col("batch_id").alias("qid")), "qid", "left_semi"
-        )
-        points = C.document_points(self.committed_values, token_col="tokens")
+        cl = self._committed_delete_clauses
+        points = self._points(self.committed_values, self.committed_terms)
         doc_order = self.committed_docs.select(
             "batch_id", "seq", F.col("received_at").alias("doc_received_at")
         )
@@ -427,8 +462,8 @@ class Corpus:
 
         They stay live: a delete only applies to documents added before it.
         """
-        cl = self.delete_clauses_all.join(self.committed.select(F.col("batch_id").alias("qid")), "qid", "left_semi")
-        points = C.document_points(self.committed_values, token_col="tokens")
+        cl = self._committed_delete_clauses
+        points = self._points(self.committed_values, self.committed_terms)
 
         def same_request(hits: DataFrame) -> DataFrame:
             return hits.filter(F.col("batch_id") == F.col("qid"))
@@ -442,8 +477,7 @@ class Corpus:
 
     def declared_fields(self, coll_name: str) -> list:
         """Declared fields of a registered collection, in order (schema-sized, read on the driver)."""
-        rows = self.fields.filter(F.col("coll_name") == coll_name).orderBy("position").collect()
-        return [(r["field"], r["type"], r["sort"], r["stored"]) for r in rows]
+        return [(r["field"], r["type"], r["sort"], r["stored"]) for r in self.field_rows if r["coll_name"] == coll_name]
 
     def text_index(self, collections: list[str] | None = None):
         """The text index over live documents of `collections` (None = all), built once."""

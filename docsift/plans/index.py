@@ -31,7 +31,12 @@ class TextIndex:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return A.postings(self.tokens).transform(materialize)
+        """Postings of live documents: the committed postings minus removed documents."""
+        post = self.corpus.committed_terms
+        if self.collections is not None:
+            post = post.filter(F.col("coll_name").isin(*self.collections))
+        live = self.corpus.live.select("batch_id", "seq")
+        return post.join(live, ["batch_id", "seq"], "left_semi").transform(materialize)
 
     @cached_property
     def lengths(self) -> DataFrame:
@@ -56,6 +61,30 @@ class TextIndex:
         fs = self.field_stats.filter((F.col("coll_name") == coll_name) & (F.col("field") == field))
         return A.bm25_weights(post, lengths, ts, fs)
 
-    def all_weights(self) -> DataFrame:
-        """BM25 weight of every posting (for whole tables of queries)."""
-        return A.bm25_weights(self.postings, self.lengths, self.term_stats, self.field_stats)
+    def weights_for(self, terms: DataFrame) -> DataFrame:
+        """BM25 weights of the postings of some (coll_name, field, term) rows only.
+
+        `terms` is the distinct query-term table of a batch of queries; it is
+        broadcast after a size check, so only matching postings are read and scored.
+        """
+        from docsift.operators.util import small_broadcast
+
+        keys = small_broadcast(terms.select("coll_name", "field", "term").distinct())
+        post = self.postings.join(keys, ["coll_name", "field", "term"], "left_semi")
+        ts = self.term_stats.join(keys, ["coll_name", "field", "term"], "left_semi")
+        return A.bm25_weights(post, self.lengths, ts, self.field_stats)
+
+    def term_points(self) -> DataFrame:
+        """Postings as searchable points of text fields (one row per term and document)."""
+        return self.postings.select(
+            "coll_name",
+            "field",
+            F.lit("text").alias("type"),
+            "batch_id",
+            "seq",
+            F.col("term").alias("eq_key"),
+            F.col("term").alias("v_s"),
+            F.lit(None).cast("bigint").alias("v_l"),
+            F.lit(None).cast("double").alias("v_d"),
+            F.lit(None).cast("double").alias("sk"),
+        )

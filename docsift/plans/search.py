@@ -58,11 +58,18 @@ def query_clause_rows(corpus: Corpus, coll_name: str, query: dict) -> list:
     return rows
 
 
-def document_table(corpus: Corpus, coll_name: str) -> DataFrame:
+def document_table(corpus: Corpus, coll_name: str, fields: list[str] | None = None, docs: DataFrame | None = None) -> DataFrame:
     """One row per live document of a collection: `f__<field>` holds its searchable
-    values as text (tokens for text fields), `n__<field>` the numbers of point fields."""
-    fields = corpus.declared_fields(coll_name)
+    values as text (tokens for text fields), `n__<field>` the numbers of point fields.
+
+    fields: only these fields (None = all declared); docs: only these (batch_id, seq).
+    """
+    declared = [f for f in corpus.declared_fields(coll_name) if fields is None or f[0] in fields]
     v = corpus.collection_values(coll_name)
+    if fields is not None:
+        v = v.filter(F.col("field").isin(*fields))
+    if docs is not None:
+        v = v.join(docs, ["batch_id", "seq"], "left_semi")
     t = F.col("type")
     arr = (
         F.when(t == "text", F.col("tokens"))
@@ -70,14 +77,35 @@ def document_table(corpus: Corpus, coll_name: str) -> DataFrame:
         .when(t.isin(*DOUBLE_TYPES), F.transform("double_values", lambda x: x.cast("string")))
         .otherwise(F.col("vals"))
     )
-    aggs = [F.first(F.when(F.col("field") == name, arr), ignorenulls=True).alias(f"f__{name}") for name, *_ in fields]
+    aggs = [F.first(F.when(F.col("field") == name, arr), ignorenulls=True).alias(f"f__{name}") for name, *_ in declared]
     nums = [
         F.first(F.when(F.col("field") == name, F.col("long_values" if ftype in LONG_TYPES else "double_values")), ignorenulls=True).alias(f"n__{name}")
-        for name, ftype, *_ in fields
+        for name, ftype, *_ in declared
         if ftype in (*LONG_TYPES, *DOUBLE_TYPES)
     ]
-    docs = v.groupBy("batch_id", "seq", "ins_order").agg(*aggs, *nums)
-    return docs.join(corpus.code_of, ["batch_id", "seq"], "left").withColumn("code", F.coalesce("code", F.lit("")))
+    if not aggs:
+        aggs = [F.count(F.lit(1)).alias("_n")]
+    out = v.groupBy("batch_id", "seq").agg(*aggs, *nums)
+    live = corpus.live.filter(F.col("coll_name") == coll_name).select("batch_id", "seq", "code", "ins_order")
+    if docs is not None:
+        live = live.join(docs, ["batch_id", "seq"], "left_semi")
+    return live.join(out, ["batch_id", "seq"], "left")
+
+
+def _text_candidates(index: TextIndex, coll_name: str, text_rows: list) -> DataFrame:
+    """(batch_id, seq) of documents holding every queried token of every text clause."""
+    need: dict[str, set] = {}
+    for r in text_rows:
+        need.setdefault(r["field"], set()).add(r["eq_key"])
+    cand = None
+    for field, terms in sorted(need.items()):
+        post = index.postings.filter(
+            (F.col("coll_name") == coll_name) & (F.col("field") == field) & F.col("term").isin(*sorted(terms))
+        )
+        docs = post.groupBy("batch_id", "seq").agg(F.count_distinct("term").alias("_n")).filter(F.col("_n") == len(terms))
+        docs = docs.select("batch_id", "seq")
+        cand = docs if cand is None else cand.join(docs, ["batch_id", "seq"])
+    return cand
 
 
 def _predicate(r) -> Column:
@@ -105,18 +133,21 @@ def search(
     if offset < 0:
         raise ValueError("offset must not be negative")
     rows = query_clause_rows(corpus, coll_name, query)
-    docs = document_table(corpus, coll_name)
     if not rows:
-        return docs.filter(F.lit(False)).select(
+        return corpus.live.filter(F.lit(False)).select(
             F.lit(0).alias("rank"), "batch_id", "seq", "code", F.lit(None).cast("double").alias("score")
         )
+    text_rows = [r for r in rows if r["type"] == "text"]
+    other_rows = [r for r in rows if r["type"] != "text"]
+    if text_rows:
+        index = index or corpus.text_index([coll_name])
+    cand = _text_candidates(index, coll_name, text_rows) if text_rows else None
+    docs = document_table(corpus, coll_name, sorted({r["field"] for r in other_rows}), cand)
     cond = F.lit(True)
-    for r in rows:
+    for r in other_rows:
         cond = cond & _predicate(r)
     hits = docs.filter(cond).select("batch_id", "seq", "code", "ins_order")
-    text_rows = [r for r in rows if r["type"] == "text"]
     if text_rows:
-        index = index or corpus.text_index([coll_name])
         mult: dict[tuple[str, str], int] = {}
         for r in text_rows:
             mult[(r["field"], r["eq_key"])] = mult.get((r["field"], r["eq_key"]), 0) + 1
@@ -196,17 +227,20 @@ def run_queries(corpus: Corpus, index: TextIndex, queries: DataFrame, k: Column)
     """Ranked hits of a table of distinct queries (qid, coll_name, body, k).
 
     Returns (qid, rank, batch_id, seq, code, score) for ranks 1..k per query.
+    Text clauses match the postings directly; other clauses match the typed
+    values of live documents; BM25 weights are computed for queried terms only.
     """
     objs, _ok = C.json_objects(F.col("body"), allow_array=False)
     entries = C.explode_entries(queries, objs, corpus.fields, ["qid", "coll_name"])
     typed = C.typed_clauses(entries, "tokens")
-    clauses = C.finish_clauses(typed, [])
-    points = C.document_points(corpus.live_values, token_col="tokens")
+    clauses = C.finish_clauses(typed, []).cache()
+    others = C.document_points(corpus.live_values.filter(F.col("type") != "text"))
+    points = others.unionByName(index.term_points())
     matched = C.match_objects(clauses, points, ["coll_name"])
     text = clauses.filter(F.col("type") == "text").groupBy("qid", "coll_name", "field", F.col("eq_key").alias("term")).agg(
         F.count(F.lit(1)).alias("m")
     )
-    w = index.all_weights()
+    w = index.weights_for(text)
     scored = (
         text.join(w, ["coll_name", "field", "term"])
         .join(matched.select("qid", "batch_id", "seq"), ["qid", "batch_id", "seq"], "left_semi")
