@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsift.functions.text import only_chars_of, tokenize
 from docsift.functions.values import DOUBLE_TYPES, LONG_TYPES, NUMERIC_TYPES
 from docsift.operators import clauses as C
+from docsift.operators.sequence import dense_number
 from docsift.operators.topk import top_k_per_group
 from docsift.plans.corpus import Corpus
 from docsift.plans.index import TextIndex
@@ -166,12 +167,14 @@ def search(
     else:
         hits = hits.withColumn("score", F.lit(None).cast("double"))
         order = [F.col("ins_order").asc()]
-    ordered = hits.orderBy(*order)
-    if limit is not None:
-        ordered = ordered.limit(offset + limit)
-    from pyspark.sql import Window
-
-    ranked = ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if limit is None:
+        # every hit: number them with the distributed running count, not a global window
+        keyed = hits.withColumn("_neg", -F.coalesce(F.round("score", 6), F.lit(0.0)))
+        ranked = dense_number(keyed, [], ["_neg", "ins_order"], "rank").withColumn("rank", F.col("rank").cast("int"))
+        return ranked.filter(F.col("rank") > offset).select("rank", "batch_id", "seq", "code", "score")
+    # one page: Spark keeps only offset + limit rows per task (TakeOrderedAndProject)
+    page = hits.orderBy(*order).limit(offset + limit)
+    ranked = page.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.filter(F.col("rank") > offset).select("rank", "batch_id", "seq", "code", "score")
 
 
@@ -404,8 +407,6 @@ def bm25_should(spark: SparkSession, base_dir: str, chars: str = "会议通知
         .withColumn("score", F.coalesce("score", F.lit(0.0)))
     )
     order = [F.round("score", 6).desc(), F.col("ins_order").asc()]
-    from pyspark.sql import Window
-
     top = hits.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "rank", "batch_id", "seq", "code", "score"
