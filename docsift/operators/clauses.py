@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions import dates, values
 from docsift.functions.text import tokenize
-from docsift.operators.util import small_broadcast
+from docsift.operators.util import schema_broadcast
 
 CLAUSE_COLUMNS = [
     "qid",
@@ -71,7 +71,7 @@ def explode_entries(df: DataFrame, objs: Column, fields: DataFrame, keep: list[s
     per_obj = df.select(*keep, F.posexplode(objs).alias("obj_idx", "_obj"))
     per_obj = per_obj.withColumn("_map", F.try_variant_get("_obj", "$", "map<string,variant>"))
     entries = per_obj.select(*keep, "obj_idx", F.explode_outer("_map").alias("key", "value"))
-    decl = small_broadcast(fields.select("coll_name", F.col("field").alias("key"), "type", "position"))
+    decl = schema_broadcast(fields.select("coll_name", F.col("field").alias("key"), "type", "position"))
     return entries.join(decl, ["coll_name", "key"]).withColumnRenamed("key", "field")
 
 
@@ -102,50 +102,73 @@ def typed_clauses(entries: DataFrame, text_mode: str) -> DataFrame:
         F.when(t == "text", terms).otherwise(F.array(text)).alias("_terms"),
     )
     exploded = base.select("*", F.posexplode("_terms").alias("_term_idx", "_term"))
-    s = F.col("_term")
-    rp = values.range_parts(s)
-    is_range = (t != "text") & rp["is_range"]
-    lo_l = F.when(t == "date", dates.parse_epoch_ms(rp["lo"])).otherwise(values.parse_integer(rp["lo"], "int"))
-    hi_l = F.when(t == "date", dates.parse_epoch_ms(rp["hi"])).otherwise(values.parse_integer(rp["hi"], "int"))
-    lo_l = F.when(t == "long", values.parse_integer(rp["lo"], "long")).otherwise(lo_l)
-    hi_l = F.when(t == "long", values.parse_integer(rp["hi"], "long")).otherwise(hi_l)
-    eq_l = (
-        F.when(t == "date", dates.parse_epoch_ms(s))
-        .when(t == "long", values.parse_integer(s, "long"))
-        .otherwise(values.parse_integer(s, "int"))
+    # stage 1: split the value once into range pieces
+    rp = values.range_parts(F.col("_term"))
+    pieces = exploded.select(
+        "*",
+        ((t != "text") & rp["is_range"]).alias("_isr"),
+        rp["lo"].alias("_lo"),
+        rp["hi"].alias("_hi"),
+        rp["lo_inclusive"].alias("_li"),
+        rp["hi_inclusive"].alias("_hinc"),
+        rp["bracketed"].alias("_br"),
     )
-    lo_d = F.when(t == "float", values.parse_floating(rp["lo"], "float")).otherwise(values.parse_floating(rp["lo"], "double"))
-    hi_d = F.when(t == "float", values.parse_floating(rp["hi"], "float")).otherwise(values.parse_floating(rp["hi"], "double"))
-    eq_d = F.when(t == "float", values.parse_floating(s, "float")).otherwise(values.parse_floating(s, "double"))
+    # stage 2: parse each piece by the field type
+    s, lo, hi = F.col("_term"), F.col("_lo"), F.col("_hi")
+
+    def as_long(x: Column) -> Column:
+        return (
+            F.when(t == "date", dates.parse_epoch_ms(x))
+            .when(t == "long", values.parse_integer(x, "long"))
+            .when(t == "int", values.parse_integer(x, "int"))
+        )
+
+    def as_double(x: Column) -> Column:
+        return F.when(t == "float", values.parse_floating(x, "float")).when(
+            t == "double", values.parse_floating(x, "double")
+        )
+
     is_long = t.isin(*values.LONG_TYPES)
     is_double = t.isin(*values.DOUBLE_TYPES)
+    parsed = pieces.select(
+        "*",
+        F.when(is_long & ~F.col("_isr"), as_long(s)).alias("_eq_l"),
+        F.when(is_long & F.col("_isr"), as_long(lo)).alias("_lo_l"),
+        F.when(is_long & F.col("_isr"), as_long(hi)).alias("_hi_l"),
+        F.when(is_double & ~F.col("_isr"), as_double(s)).alias("_eq_d"),
+        F.when(is_double & F.col("_isr"), as_double(lo)).alias("_lo_d"),
+        F.when(is_double & F.col("_isr"), as_double(hi)).alias("_hi_d"),
+    )
+    # stage 3: clause columns and validity
+    isr = F.col("_isr")
     eq_key = (
         F.when(t.isin("string", "text"), s)
-        .when(is_long, eq_l.cast("string"))
-        .when(is_double, eq_d.cast("string"))
+        .when(is_long, F.col("_eq_l").cast("string"))
+        .when(is_double, F.col("_eq_d").cast("string"))
     )
     unsearchable = t.isin("store", "binary")
     malformed = (
         unsearchable
-        | (is_list & (t != "text"))
-        | (is_range & ~rp["bracketed"])
-        | (is_long & ~is_range & eq_l.isNull())
-        | (is_long & is_range & (lo_l.isNull() | hi_l.isNull()))
-        | (is_double & ~is_range & eq_d.isNull())
-        | (is_double & is_range & (lo_d.isNull() | hi_d.isNull()))
+        | (F.col("_is_list") & (t != "text"))
+        | (isr & ~F.col("_br"))
+        | (is_long & ~isr & F.col("_eq_l").isNull())
+        | (is_long & isr & (F.col("_lo_l").isNull() | F.col("_hi_l").isNull()))
+        | (is_double & ~isr & F.col("_eq_d").isNull())
+        | (is_double & isr & (F.col("_lo_d").isNull() | F.col("_hi_d").isNull()))
     )
-    return exploded.select(
-        "*",
-        F.when(is_range, F.lit("range")).otherwise(F.lit("eq")).alias("kind"),
-        F.when(~is_range, eq_key).alias("eq_key"),
-        F.when(is_range & (t == "string"), rp["lo"]).alias("lo_s"),
-        F.when(is_range & (t == "string"), rp["hi"]).alias("hi_s"),
-        F.when(is_range & (t == "string"), rp["lo_inclusive"]).otherwise(F.lit(True)).alias("lo_incl"),
-        F.when(is_range & (t == "string"), rp["hi_inclusive"]).otherwise(F.lit(True)).alias("hi_incl"),
-        F.when(is_range & is_long, lo_l).alias("lo_l"),
-        F.when(is_range & is_long, hi_l).alias("hi_l"),
-        F.when(is_range & is_double, lo_d).alias("lo_d"),
-        F.when(is_range & is_double, hi_d).alias("hi_d"),
+    string_range = isr & (t == "string")
+    return parsed.select(
+        *[c for c in parsed.columns if not c.startswith("_") or c in ("_term_idx", "_term", "_is_list", "_text")],
+        F.when(isr, F.lit("range")).otherwise(F.lit("eq")).alias("kind"),
+        F.when(~isr, eq_key).alias("eq_key"),
+        F.when(string_range, lo).alias("lo_s"),
+        F.when(string_range, hi).alias("hi_s"),
+        F.when(string_range, F.col("_li")).otherwise(F.lit(True)).alias("lo_incl"),
+        F.when(string_range, F.col("_hinc")).otherwise(F.lit(True)).alias("hi_incl"),
+        F.col("_lo_l").alias("lo_l"),
+        F.col("_hi_l").alias("hi_l"),
+        F.col("_lo_d").alias("lo_d"),
+        F.col("_hi_d").alias("hi_d"),
         malformed.alias("malformed"),
         unsearchable.alias("unsearchable"),
     )
@@ -212,7 +235,7 @@ def range_matches(ranges: DataFrame, points: DataFrame, carry: list[str]) -> Dat
     VALUES_PER_BIN values per bin; a range expands to the bins it overlaps and
     joins the points of those bins only.
     """
-    fields = small_broadcast(ranges.select("coll_name", "field").distinct())
+    fields = schema_broadcast(ranges.select("coll_name", "field").distinct())
     points = points.join(fields, ["coll_name", "field"], "left_semi")
     finite = points.filter(~F.isnan("sk") & (F.abs("sk") < float("inf")))
     stats = finite.groupBy("coll_name", "field").agg(
@@ -221,7 +244,7 @@ def range_matches(ranges: DataFrame, points: DataFrame, carry: list[str]) -> Dat
     stats = stats.withColumn(
         "_nb", F.least(F.greatest(F.ceil(F.col("_n") / VALUES_PER_BIN), F.lit(1)), F.lit(MAX_BINS)).cast("int")
     ).withColumn("_w", (F.col("_mx") - F.col("_mn")) / F.col("_nb"))
-    stats = small_broadcast(stats.select("coll_name", "field", "_mn", "_nb", "_w"))
+    stats = schema_broadcast(stats.select("coll_name", "field", "_mn", "_nb", "_w"))
 
     def bin_of(x: Column) -> Column:
         scaled = F.least(F.greatest((x - F.col("_mn")) / F.col("_w"), F.lit(0.0)), F.col("_nb") - 1)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.functions import dates, values
-from docsift.operators.util import small_broadcast
+from docsift.operators.util import schema_broadcast
 
 def _empty_strings() -> Column:
     return F.array().cast("array<string>")
@@ -41,7 +41,7 @@ def parse_documents(reqs: DataFrame, rows: DataFrame, fields: DataFrame) -> Data
     parsed = docs.select(
         "batch_id", "seq", "coll_name", "received_at", F.from_json("doc", "map<string,variant>").alias("_m")
     )
-    decl = small_broadcast(fields.select("coll_name", "position", "field", "type", "sort", "stored"))
+    decl = schema_broadcast(fields.select("coll_name", "position", "field", "type", "sort", "stored"))
     joined = parsed.join(decl, "coll_name")
     v = F.try_element_at(F.col("_m"), F.col("field"))
     is_list, vals = _raw_values(v)

@@ -12,6 +12,15 @@ BROADCAST_ROW_LIMIT = 100_000
 _CHECKED: dict[int, tuple[DataFrame, bool]] = {}
 
 
+def schema_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast a side with at most one row per declared (collection, field).
+
+    Its size is bounded by the registered schema (collection definitions are a
+    fixed-size table), not by the documents, so no runtime check is needed.
+    """
+    return F.broadcast(df)
+
+
 def small_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast `df` only after checking it has at most `limit` rows.
 

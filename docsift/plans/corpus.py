@@ -33,7 +33,7 @@ from docsift.operators import clauses as C
 from docsift.operators.documents import coerce_field_values, parse_documents
 from docsift.operators.schema import register_collections
 from docsift.operators.sequence import dense_number, running_total
-from docsift.operators.util import small_broadcast
+from docsift.operators.util import schema_broadcast
 from docsift.session import checkpoint_dir, materialize
 from docsift.sources import tables
 
@@ -119,7 +119,7 @@ class Corpus:
     @cached_property
     def collection_names(self) -> DataFrame:
         """Registered collection names (schema-sized, broadcast after a size check)."""
-        return small_broadcast(self.fields.select("coll_name").distinct().cache())
+        return schema_broadcast(self.fields.select("coll_name").distinct())
 
     @cached_property
     def registered_requests(self) -> DataFrame:
@@ -155,7 +155,7 @@ class Corpus:
         dels = self.delete_entries
         entries = C.explode_entries(dels.filter("_ok"), F.col("_objs"), self.fields, ["qid", "coll_name", "received_at"])
         typed = C.typed_clauses(entries, "raw")
-        return C.finish_clauses(typed, ["received_at", "malformed"]).cache()
+        return C.finish_clauses(typed, ["received_at", "malformed"]).transform(materialize)
 
     @cached_property
     def bad_delete(self) -> DataFrame:
@@ -209,7 +209,7 @@ class Corpus:
             ((F.col("min_n") != F.col("max_n")) | (F.col("min_bw") != F.col("max_bw")) | (F.col("min_bw") < 0)).alias(
                 "internal_break"
             ),
-        ).cache()
+        ).transform(materialize)
 
     @cached_property
     def _static(self) -> DataFrame:
@@ -233,7 +233,7 @@ class Corpus:
             "received_at",
             reason.alias("static_reason"),
             F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        ).cache()
+        ).transform(materialize)
 
     def _statuses_given(self, fixed: DataFrame) -> DataFrame:
         """Per request: committed flag and dimension break, given widths fixed so far."""

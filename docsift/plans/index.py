@@ -64,12 +64,11 @@ class TextIndex:
     def weights_for(self, terms: DataFrame) -> DataFrame:
         """BM25 weights of the postings of some (coll_name, field, term) rows only.
 
-        `terms` is the distinct query-term table of a batch of queries; it is
-        broadcast after a size check, so only matching postings are read and scored.
+        `terms` is the distinct query-term table of a batch of queries; its size
+        depends on the queries, so the join is left to AQE, which broadcasts it
+        when the measured size is small and shuffles otherwise.
         """
-        from docsift.operators.util import small_broadcast
-
-        keys = small_broadcast(terms.select("coll_name", "field", "term").distinct())
+        keys = terms.select("coll_name", "field", "term").distinct()
         post = self.postings.join(keys, ["coll_name", "field", "term"], "left_semi")
         ts = self.term_stats.join(keys, ["coll_name", "field", "term"], "left_semi")
         return A.bm25_weights(post, self.lengths, ts, self.field_stats)

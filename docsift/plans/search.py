@@ -27,6 +27,7 @@ from docsift.operators.sequence import dense_number
 from docsift.operators.topk import top_k_per_group
 from docsift.plans.corpus import Corpus
 from docsift.plans.index import TextIndex
+from docsift.session import materialize
 from docsift.sources import tables
 
 # ---------------------------------------------------------------- single query
@@ -236,7 +237,7 @@ def run_queries(corpus: Corpus, index: TextIndex, queries: DataFrame, k: Column)
     objs, _ok = C.json_objects(F.col("body"), allow_array=False)
     entries = C.explode_entries(queries, objs, corpus.fields, ["qid", "coll_name"])
     typed = C.typed_clauses(entries, "tokens")
-    clauses = C.finish_clauses(typed, []).cache()
+    clauses = C.finish_clauses(typed, []).transform(materialize)
     others = C.document_points(corpus.live_values.filter(F.col("type") != "text"))
     points = others.unionByName(index.term_points())
     matched = C.match_objects(clauses, points, ["coll_name"])
@@ -424,7 +425,7 @@ def run_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     c = Corpus.shared(spark, base_dir)
     index = c.text_index()
     reqs = parsed_requests(c, base_dir).filter(F.col("status") == "ok")
-    reqs = reqs.withColumn("qid", F.sha2(F.concat_ws("\u0001", "coll_name", "body"), 256))
+    reqs = reqs.withColumn("qid", F.sha2(F.concat_ws("\u0001", "coll_name", "body"), 256)).transform(materialize)
     queries = reqs.groupBy("qid", "coll_name", "body").agg(F.max(F.col("offset") + F.col("lim")).alias("k"))
     ranked = run_queries(c, index, queries, F.col("k"))
     out = reqs.select("req_id", "qid", "offset", "lim").join(ranked, "qid")
