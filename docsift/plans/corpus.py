@@ -48,12 +48,14 @@ def _before(a_ts: str, a_id: str, b_ts: str, b_id: str):
 _SHARED: dict = {}
 
 
-def _input_signature(spark: SparkSession, base_dir: str) -> tuple:
-    """Sizes and modification times of the request tables (driver-side file listing)."""
+def _input_signature(
+    spark: SparkSession, base_dir: str, names: tuple = ("collections", "doc_batches", "doc_rows")
+) -> tuple:
+    """Sizes and modification times of input tables (driver-side file listing)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     sig = []
-    for name in ("collections", "doc_batches", "doc_rows"):
+    for name in names:
         path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
         if fs.exists(path):
