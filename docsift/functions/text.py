@@ -1,7 +1,7 @@
 """Word tokenizer as a native Spark expression (no Python in the hot path).
 
-The rule follows Unicode word segmentation as used by the standard analyzer of
-the search library the service was built on: lower-case, then each Han or
+The rule follows Unicode word segmentation (UAX #29 word boundaries) as used
+by standard full-text analyzers: lower-case, then each Han or
 Hiragana character is a token, a Katakana run is a token, and otherwise a token
 is a run of letter runs and digit runs; letters continue across one of
 . : ' · ’ before a letter, digits across one of . , ; ' ’ before a digit, and

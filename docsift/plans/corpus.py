@@ -99,7 +99,7 @@ class Corpus:
     @cached_property
     def fields(self) -> DataFrame:
         """Registered fields (one row per declared field of each registered collection)."""
-        return register_collections(self.collections).cache()
+        return register_collections(self.collections).transform(materialize)
 
     @cached_property
     def requests(self) -> DataFrame:
