@@ -25,6 +25,14 @@ def register_collections(spark: SparkSession, base_dir: str) -> DataFrame:
     return Corpus.shared(spark, base_dir).fields
 
 
+def rejected_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collection definitions that were not registered: empty, invalid (with the
+    offending field and its problem) or a later re-open of a registered name."""
+    from docsift.operators.schema import rejected_definitions as rejected
+
+    return rejected(tables.read_table(spark, base_dir, "collections"))
+
+
 def parse_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw texts of every declared field of every document of a registered collection."""
     return Corpus.shared(spark, base_dir).parsed.select(

@@ -1,4 +1,4 @@
-"""Jobs that write collections: ingest, compaction and log retention.
+"""Jobs that write collections and answers: ingest, compaction, log retention, search answers.
 
 Each job writes a complete new version of its output folder (documents,
 tombstones, postings, lengths, quarantine...) and then publishes it with one
@@ -109,3 +109,21 @@ def write_log_collection(spark: SparkSession, base_dir: str, out_dir: str, cutof
         view = view.filter(F.col("day") >= F.lit(cutoff))
     frames = {"lines": view, "postings": log_terms(view)}
     return _publish(spark, out_dir, frames, signature, {"lines": ["day"], "postings": ["day"]})
+
+
+def answer_search_requests(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Publish the answers of every logged index search: hits per request, and the
+    status (ok, none, error) with paging of every request, failed ones included."""
+    from docsift.plans import search
+
+    names = ("collections", "doc_batches", "doc_rows", "search_requests")
+    signature = json.dumps(["search", _input_signature(spark, base_dir, names)])
+    done = _already_built(spark, out_dir, signature)
+    if done:
+        return done
+    c = Corpus.shared(spark, base_dir)
+    frames = {
+        "hits": search.run_search_requests(spark, base_dir),
+        "requests": search.parsed_requests(c, base_dir).select("req_id", "coll_name", "status", "offset", "lim", "n_clauses"),
+    }
+    return _publish(spark, out_dir, frames, signature)

@@ -188,7 +188,13 @@ def _parse_int_param(col: Column, default: int) -> Column:
 
 
 def parsed_requests(corpus: Corpus, base_dir: str) -> DataFrame:
-    """Per index/search request: status (ok, none, error), offset, lim, n_clauses and its clause rows key."""
+    """Per index/search request: status (ok, none, error), offset, lim and n_clauses.
+
+    none: unknown collection, or no declared key with a value (token-less text
+    does not count); error: body not a JSON object, a store/binary field, a
+    value or range bound that does not parse, a range without brackets, a list
+    for a non-text field, or a negative offset.
+    """
     spark = corpus.spark
     reqs = tables.read_table(spark, base_dir, "search_requests", ["req_id", "endpoint", "coll_name", "body", "params"])
     reqs = reqs.filter(F.col("endpoint") == "index/search")
@@ -272,7 +278,7 @@ def _notices(spark: SparkSession, base_dir: str) -> Corpus:
     return Corpus.shared(spark, base_dir)
 
 
-def _filter(spark: SparkSession, base_dir: str, query: dict, extra: list[str] | None = None) -> DataFrame:
+def _filter(spark: SparkSession, base_dir: str, query: dict) -> DataFrame:
     c = _notices(spark, base_dir)
     hits = search(c, "notices", query, 0, None)
     return hits.select("batch_id", "seq", "code")

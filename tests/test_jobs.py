@@ -41,3 +41,16 @@ def test_purge_drops_whole_days(spark, data_dir):
     expect = {r["day"]: r["lines"] for r in logs.purge_old_logs(spark, base).collect()}
     got = {r["day"]: r["n"] for r in lines.groupBy(F.col("day").cast("string").alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == expect
+
+
+def test_search_answers_round_trip(spark, data_dir):
+    from docsift.plans import search
+
+    base = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="docsift-out-")
+    version = jobs.answer_search_requests(spark, base, out)
+    hits = spark.read.parquet(f"{version}/hits")
+    expect = search.run_search_requests(spark, base)
+    assert hits.exceptAll(expect).count() == 0 and expect.exceptAll(hits).count() == 0
+    statuses = {r["status"] for r in spark.read.parquet(f"{version}/requests").collect()}
+    assert statuses <= {"ok", "none", "error"} and "error" in statuses
