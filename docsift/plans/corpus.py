@@ -104,10 +104,7 @@ class Corpus:
     @cached_property
     def requests(self) -> DataFrame:
         """All distinct requests (batch_id, coll_name, received_at, delete_json)."""
-        reqs = tables.requests(self.spark, self.base_dir)
-        if self.as_of is not None:
-            reqs = reqs.filter(F.col("received_at") <= F.lit(self.as_of).cast("timestamp_ntz"))
-        return reqs
+        return tables.requests(self.spark, self.base_dir, self.as_of)
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -18,9 +18,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mutation requests, one row per batch_id (redelivered copies are identical)."""
+def requests(spark: SparkSession, base_dir: str, received_until=None) -> DataFrame:
+    """Mutation requests, one row per batch_id (redelivered copies are identical).
+
+    received_until: keep only requests received at or before this time; the
+    filter is applied before de-duplication so it reaches the Parquet scan.
+    """
     batches = read_table(spark, base_dir, "doc_batches", ["batch_id", "coll_name", "received_at", "delete_json"])
+    if received_until is not None:
+        batches = batches.filter(F.col("received_at") <= F.lit(received_until).cast("timestamp_ntz"))
     return batches.dropDuplicates(["batch_id"])
 
 

@@ -158,11 +158,12 @@ def clause_ok_and_pred(ftype, value):
     return True, lambda vals, toks: any(v == a for v in vals)
 
 
-def simulate(folder, token_lookup):
+def simulate(folder, token_lookup, until=None):
     colls = registered(pq.read_table(f"{folder}/collections.parquet").to_pylist())
     batches = {}
     for b in pq.read_table(f"{folder}/doc_batches.parquet").to_pylist():
-        batches.setdefault(b["batch_id"], b)
+        if until is None or b["received_at"] <= until:
+            batches.setdefault(b["batch_id"], b)
     rows = {}
     for r in pq.read_table(f"{folder}/doc_rows.parquet").to_pylist():
         rows.setdefault(r["batch_id"], {}).setdefault(r["seq"], r["doc"])
@@ -267,3 +268,15 @@ def test_pipeline_equals_sequential_simulation(spark, data_dir, scale):
         per_coll.setdefault(live[key]["coll"], []).append(key)
     for keys in per_coll.values():
         assert [got_live[k] for k in keys] == list(range(1, len(keys) + 1))
+
+
+def test_snapshot_equals_simulation_up_to_time(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    until = dt.datetime(2026, 11, 15)
+    c = Corpus(spark, folder, as_of=until)
+    toks = {}
+    for r in c.coerced.filter("type = 'text'").select("batch_id", "seq", "field", "tokens").collect():
+        toks[((r["batch_id"], r["seq"]), r["field"])] = set(r["tokens"])
+    _status, _removed, live = simulate(folder, lambda key, field: toks.get((key, field), set()), until)
+    got = {(r["batch_id"], r["seq"]) for r in c.live.collect()}
+    assert got == set(live) and got
