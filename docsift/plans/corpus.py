@@ -37,7 +37,6 @@ from docsift.operators.util import schema_broadcast
 from docsift.session import checkpoint_dir, materialize
 from docsift.sources import tables
 
-ORDER = ["received_at", "batch_id"]
 
 
 def _before(a_ts: str, a_id: str, b_ts: str, b_id: str):

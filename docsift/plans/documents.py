@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsift.functions.values import POINT_TYPES
 from docsift.operators.documents import normalize_dates as _normalize_dates
 from docsift.operators.schema import registered_settings
 from docsift.plans.corpus import Corpus
@@ -282,9 +281,6 @@ def collection_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def point_field_names(c: Corpus) -> DataFrame:
-    return c.fields.filter(F.col("type").isin(*POINT_TYPES)).select("coll_name", "field", "type")
-
 
 def render_size(n_bytes: Column) -> Column:
     """Whole megabytes as 'xM' from 1 MB on, else whole kilobytes as 'xK' (integer division)."""
@@ -299,7 +295,6 @@ def index_size_report(spark: SparkSession, base_dir: str, out_dir: str | None =
     import os
     import uuid
 
-    from docsift.plans.index import TextIndex
     from docsift.session import checkpoint_dir
 
     c = Corpus.shared(spark, base_dir)
