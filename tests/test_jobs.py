@@ -54,3 +54,19 @@ def test_search_answers_round_trip(spark, data_dir):
     assert hits.exceptAll(expect).count() == 0 and expect.exceptAll(hits).count() == 0
     statuses = {r["status"] for r in spark.read.parquet(f"{version}/requests").collect()}
     assert statuses <= {"ok", "none", "error"} and "error" in statuses
+
+
+def test_district_build_replaces_in_one_step(spark, data_dir):
+    from docsift.plans import district
+
+    base = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="docsift-out-")
+    first = district.write_district_index(spark, base, out)
+    second = district.write_district_index(spark, base, out)
+    assert first != second and store.current_version(spark, out) == second
+    docs = spark.read.parquet(f"{second}/docs")
+    expect = district.build_district_index(spark, base)
+    assert docs.exceptAll(expect).count() == 0 and expect.exceptAll(docs).count() == 0
+    tf = spark.read.parquet(f"{second}/postings").groupBy("batch_id").agg(F.sum("tf").alias("t"))
+    dl = spark.read.parquet(f"{second}/lengths").select("batch_id", "dl")
+    assert tf.join(dl, "batch_id").filter(F.col("t") != F.col("dl")).count() == 0
