@@ -26,3 +26,21 @@ def test_log_view_prunes_columns(spark, data_dir):
     plan = plan_of(logs.log_view(spark, os.path.join(data_dir, "sf0.01")).select("host", "day"))
     # line and shipped_at only feed aggregates that are not selected, so they are not read
     assert "ReadSchema: struct<host:string,log_file:string,number:int>" in plan
+
+
+def test_postings_lookup_pushes_terms(spark, data_dir):
+    import tempfile
+
+    from docsift.plans import text
+
+    c = Corpus.shared(spark, os.path.join(data_dir, "sf0.01"))
+    index = c.text_index(["notices"])
+    out = os.path.join(tempfile.mkdtemp(prefix="docsift-post-"), "postings")
+    text.write_postings(index, out)
+    terms = ["rifi", "通"]
+    got = text.read_postings_for_terms(spark, out, "notices", "body", terms)
+    assert "In(term" in plan_of(got) or "EqualTo(term" in plan_of(got)
+    expect = index.postings.filter("coll_name = 'notices' AND field = 'body'").filter(index.postings.term.isin(*terms))
+    cols = ["coll_name", "field", "term", "batch_id", "seq", "tf"]
+    assert got.select(*cols).exceptAll(expect.select(*cols)).count() == 0
+    assert expect.select(*cols).exceptAll(got.select(*cols)).count() == 0
