@@ -14,7 +14,10 @@ from docsift.llm.mixing import flattened_weights, schedule_sources
 from docsift.llm.near_duplicates import near_duplicate_classes
 from docsift.llm.quality_classifier import learn_quality, score_quality
 from docsift.llm.quality_ratio import judge_quality, learn_ratios
+from docsift.llm.secret_spans import find_secrets, learn_field
+from docsift.llm.site_style import extract_main_text
 from docsift.llm.token_store import read_token_digests, write_token_files
+from docsift.llm.toxicity import Restorer, learn_characters, learn_toxic_words, score_toxicity
 from docsift.operators.sequence import dense_number
 from docsift.session import checkpoint_dir
 
@@ -84,3 +87,22 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     good = table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("good")).distinct()
     known = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good"), "left")
     return judge_quality(docs, learn_ratios(known.select("text", F.col("good").isNotNull().alias("trusted"))))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from labelled ones in four of five folds."""
+    docs = table(spark, folder, "documents").withColumn("held_out", fold(F.col("doc_id"), 5) == 0)
+    restorer = Restorer(learn_characters(docs))
+    model = learn_toxic_words(labelled(docs.where("not held_out"), table(spark, folder, "labels"), "toxic"), restorer)
+    return score_toxicity(docs, restorer, model, ["doc_id", "held_out"])
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(table(spark, folder, "pages"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document."""
+    docs = table(spark, folder, "documents")
+    return find_secrets(docs, learn_field(docs))
