@@ -118,3 +118,14 @@ def identify_language(docs: DataFrame, profiles: Profiles, keep: list[str]) -> D
     kinds = dict(rows.dtypes)
     schema = ", ".join([*(f"{n} {kinds[n]}" for n in names), "lang_pred string", "score double"])
     return rows.mapInArrow(predict, schema).toDF(*keep, "lang_pred", "score")
+
+
+def drop_unidentified(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """`docs` without those whose language can't be told: they have no letters."""
+    place = docs.columns.index("text")
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([profiles.closest(t.as_py())[0] != UNKNOWN for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)

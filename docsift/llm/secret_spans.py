@@ -25,6 +25,7 @@ KINDS = ["assign", "access", "hex", "tagged"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+ANNOUNCED = re.compile(r"""\w+["']?\x20*[:=]\x20*["']?\Z""")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -177,10 +178,12 @@ def learn_field(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np.n
     for some in ("size(spans) > 0", "size(spans) = 0"):
         for r in ranked.where(some).orderBy("order", "doc_id").limit(sample).collect():
             cases = [(r.passage, list(zip(r.spans[::2], r.spans[1::2], strict=True)))]
-            if r.spans:
-                start, end = r.spans[:2]
-                key = _draw_key(random)
-                cases.append((r.passage[:start] + key + r.passage[end:], [(start, start + len(key))]) if len(r.spans) == 2 else cases[0])
+            if len(r.spans) == 2:
+                start, end = r.spans
+                head = r.passage[:start]
+                for before in (head, ANNOUNCED.sub("", head)):  # keys may stand without a name as well
+                    key = _draw_key(random)
+                    cases.append((before + key + r.passage[end:], [(len(before), len(before) + len(key))]))
             for text, spans in cases:
                 found = list(TOKEN.finditer(text))
                 tags = [OUTSIDE] * len(found)

@@ -102,14 +102,14 @@ def encoder(tokenizer: str) -> Encoder:
     return Encoder(tokenizer)
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: list[str | Column] | None = None) -> None:
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: list[Column] | None = None) -> None:
     """Write the ids of every text of `docs`, each followed by `END_ID`, to a new store.
 
     `tokenizer` is the JSON of a byte-level BPE tokenizer. Documents come in
-    ascending `order`, by default that of doc_id and then text, nulls first. A null
+    ascending `order`, by default that of doc_id, nulls first; ties by text. A null
     text counts as empty: it has the end id alone.
     """
-    keys = [F.col(c) if isinstance(c, str) else c for c in order or ["doc_id", "text"]]
+    keys = order or [F.col("doc_id")]
     names = [f"key{i}" for i in range(len(keys))]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *(k.alias(n) for k, n in zip(keys, names, strict=True)))
     end = np.array([END_ID], np.uint32).tobytes()
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: list[st
         if ids:
             yield segment()
 
-    ranged = rows.repartitionByRange(*names[:1]).sortWithinPartitions(*names).select("doc_id", "text")
+    ranged = rows.repartitionByRange(*names).sortWithinPartitions(*names, "text").select("doc_id", "text")
     ranged.mapInArrow(encode, SEGMENT).write.parquet(path)
 
 
