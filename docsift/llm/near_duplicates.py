@@ -56,7 +56,6 @@ def tree_nodes(grams: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray:
         part = grams[at : at + SLICE]
         for k, seed in enumerate(seeds):
             lowest[k] = min(lowest[k], ((part ^ (part >> np.uint64(31))) * seed).min())
-    # the low bits of a product depend on few bits of the shingle, so only its minimum is taken, by the high bits
     node = np.arange(1, trees + 1, dtype=np.uint64)
     for level in lowest.reshape(trees, depth).T:
         node = mix(node * np.uint64(0x9E3779B97F4A7C15) + level)

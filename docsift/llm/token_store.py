@@ -46,7 +46,7 @@ def pack(ids: np.ndarray) -> dict[str, list[bytes]]:
         counts = np.add.reduceat(np.bitwise_count(bits).astype(np.uint32), np.arange(0, len(bits), RANK_BYTES)) if len(bits) else np.empty(0, np.uint32)
         levels.append(rest.astype(np.uint8).tobytes())
         bitmaps.append(bits.tobytes())
-        ranks.append((np.cumsum(counts, dtype=np.uint32) - counts).tobytes())
+        ranks.append((np.cumsum(counts) - counts).astype(np.uint32).tobytes())
         if not more.any():
             return {"levels": levels, "bitmaps": bitmaps, "ranks": ranks}
         rest = rest[more] >> np.uint32(8)
