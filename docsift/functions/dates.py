@@ -16,8 +16,8 @@ LOCAL_OFFSET_MS = 8 * 3600 * 1000
 # match the whole text:
 #   yyyy-MM-dd HH:mm:ss, yyyy-MM-dd'T'HH:mm:ss, yyyyMMddHHmmss  (date and time)
 #   yyyy-MM-dd, yyyyMMdd, yyyy/MM/dd, yyyy.MM.dd                  (date only)
-DATE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$|^[0-9]{14}$"
-DATE_ONLY_SHAPE = r"^[0-9]{4}([-/.]?)[0-9]{2}\1[0-9]{2}$"
+DATE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z|^[0-9]{14}\z"
+DATE_ONLY_SHAPE = r"^[0-9]{4}([-/.]?)[0-9]{2}\1[0-9]{2}\z"
 
 
 def _epoch() -> Column:
@@ -52,7 +52,7 @@ def parse_local_ts(raw: Column) -> Column:
     then be 6 to 19 and one shape must match the whole text with in-range parts.
     Every shape is brought to 14 digits (yyyyMMddHHmmss) and parsed once.
     """
-    is_epoch = raw.rlike(r"^[0-9]{13}$")
+    is_epoch = raw.rlike(r"^[0-9]{13}\z")
     cut = F.when(F.length(raw) <= 19, raw).when(F.substring(raw, 20, 1) == ".", F.substring(raw, 1, 19))
     digits = F.regexp_replace(cut, "[^0-9]", "")
     canonical = F.when(cut.rlike(DATE_TIME_SHAPE), digits).when(
@@ -64,5 +64,5 @@ def parse_local_ts(raw: Column) -> Column:
 
 def parse_epoch_ms(raw: Column) -> Column:
     """Epoch milliseconds of a date text (UTC+8 shapes), null when not valid."""
-    is_epoch = raw.rlike(r"^[0-9]{13}$")
+    is_epoch = raw.rlike(r"^[0-9]{13}\z")
     return F.when(is_epoch, raw.cast("bigint")).otherwise(local_to_epoch_ms(parse_local_ts(raw)))

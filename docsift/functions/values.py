@@ -20,8 +20,8 @@ POINT_TYPES = ["int", "long", "float", "double", "date", "binary"]
 LONG_TYPES = ["int", "long", "date"]
 DOUBLE_TYPES = ["float", "double"]
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-FLOAT_TEXT = r"^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?\s*$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+FLOAT_TEXT = r"^\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?\s*\z"
 OPEN_BRACKETS = "[({"
 CLOSE_BRACKETS = "])}"
 

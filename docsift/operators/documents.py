@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 from docsift.functions import dates, values
 from docsift.operators.util import schema_broadcast
 
+# A number of a JSON text, after whatever precedes it: whole strings and characters that begin no number.
+JSON_NUMBER = r'''\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
 def _empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
-def _raw_values(v: Column) -> tuple[Column, Column]:
-    """(is_list, values) of one JSON value held as a variant."""
+def _raw_values(v: Column, text: Column) -> tuple[Column, Column]:
+    """(is_list, values) of one JSON value, given as a variant and as its text.
+
+    The variant tells the kind. The text comes from a copy of the document with
+    its numbers in quotes, as a parsed number no longer tells how it was written.
+    """
     kind = F.schema_of_variant(v)
     is_list = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
-    items = F.try_variant_get(v, "$", "array<variant>")
-    as_list = F.transform(items, lambda e: F.coalesce(e.cast("string"), F.lit("")))
+    as_list = F.transform(F.from_json(F.when(is_list, text), "array<string>"), lambda e: F.coalesce(e, F.lit("")))
     vals = F.when(v.isNull() | (kind == "VOID"), F.lit(None).cast("array<string>")).when(is_list, as_list).otherwise(
-        F.array(v.cast("string"))
+        F.array(text)
     )
     return is_list, vals
 
@@ -39,12 +46,17 @@ def parse_documents(reqs: DataFrame, rows: DataFrame, fields: DataFrame) -> Data
     """
     docs = rows.join(reqs.select("batch_id", "coll_name", "received_at"), "batch_id")
     parsed = docs.select(
-        "batch_id", "seq", "coll_name", "received_at", F.from_json("doc", "map<string,variant>").alias("_m")
+        "batch_id",
+        "seq",
+        "coll_name",
+        "received_at",
+        F.from_json("doc", "map<string,variant>").alias("_m"),
+        F.from_json(F.regexp_replace("doc", JSON_NUMBER, '$1"$2"'), "map<string,string>").alias("_t"),
     )
     decl = schema_broadcast(fields.select("coll_name", "position", "field", "type", "sort", "stored"))
     joined = parsed.join(decl, "coll_name")
     v = F.try_element_at(F.col("_m"), F.col("field"))
-    is_list, vals = _raw_values(v)
+    is_list, vals = _raw_values(v, F.try_element_at(F.col("_t"), F.col("field")))
     return joined.select(
         "batch_id",
         "seq",
@@ -63,7 +75,7 @@ def parse_documents(reqs: DataFrame, rows: DataFrame, fields: DataFrame) -> Data
 def _effective(values_col: Column, is_list: Column, type_col: Column) -> Column:
     """Values that count, before typing: string/store default to [''], text to [],
     point types drop a blank or absent scalar."""
-    scalar_blank = ~is_list & (values_col.isNull() | values.is_blank(F.element_at(values_col, 1)))
+    scalar_blank = ~is_list & (values_col.isNull() | values.is_blank(F.get(values_col, F.lit(0))))
     return (
         F.when(type_col.isin("string", "store"), F.coalesce(values_col, F.array(F.lit(""))))
         .when(type_col == "text", F.coalesce(values_col, _empty_strings()))
@@ -100,7 +112,7 @@ def coerce_field_values(parsed: DataFrame) -> DataFrame:
     widths = F.array_distinct(F.transform(F.col("bytes_values"), lambda b: F.length(b)))
     byte_width = F.when(
         (t == "binary") & (F.size("bytes_values") > 0),
-        F.when(F.size(widths) == 1, widths[0]).otherwise(F.lit(-1)),
+        F.when(F.size(widths) == 1, F.get(widths, F.lit(0))).otherwise(F.lit(-1)),
     )
     return (
         df.withColumn("long_values", long_vals)

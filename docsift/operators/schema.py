@@ -16,11 +16,6 @@ from docsift.functions.values import FIELD_TYPES, SORT_KINDS
 # Setting values read as "true" for the realtime flag (compared lower-cased).
 TRUE_WORDS = ["true", "yes", "on", "t", "y", "1"]
 
-FIELDS_SCHEMA = (
-    "coll_name string, position int, field string, type string, sort string, "
-    "stored boolean, realtime boolean, def_id bigint"
-)
-
 
 def _field_problem(f: Column) -> Column:
     """Why one declared field is invalid, or null when it is valid."""
@@ -102,7 +97,7 @@ def rejected_definitions(collections: DataFrame) -> DataFrame:
     checked = _with_validity(collections)
     chosen = _chosen_definitions(collections).select("def_id", F.lit(True).alias("_chosen"))
     joined = checked.join(chosen, "def_id", "left")
-    first_problem = F.col("_problems")[0]
+    first_problem = F.get("_problems", 0)
     return joined.filter(F.col("_chosen").isNull()).select(
         "def_id",
         "coll_name",

@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension-like side is broadcast explicitly.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
-
-
 def schema_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side with at most one row per declared (collection, field).
 
@@ -19,17 +12,3 @@ def schema_broadcast(df: DataFrame) -> DataFrame:
     fixed-size table), not by the documents, so no runtime check is needed.
     """
     return F.broadcast(df)
-
-
-def small_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` only after checking it has at most `limit` rows.
-
-    Used for schema-sized sides (declared fields, per-field statistics). Beyond
-    the limit the side is left to a shuffle join, which AQE may still turn
-    into a broadcast from measured sizes. The check runs once per DataFrame.
-    """
-    seen = _CHECKED.get(id(df))
-    if seen is None or seen[0] is not df:
-        seen = (df, df.limit(limit + 1).count() <= limit)
-        _CHECKED[id(df)] = seen
-    return F.broadcast(df) if seen[1] else df

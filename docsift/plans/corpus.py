@@ -412,7 +412,7 @@ class Corpus:
     def code_of(self) -> DataFrame:
         """code text per document ('' when absent or null, first value of a list)."""
         return self.coerced.filter(F.col("field") == "code").select(
-            "batch_id", "seq", F.coalesce(F.element_at("vals", 1), F.lit("")).alias("code")
+            "batch_id", "seq", F.coalesce(F.get("vals", 0), F.lit("")).alias("code")
         )
 
     @cached_property

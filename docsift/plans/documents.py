@@ -128,17 +128,17 @@ def stored_projection(c: Corpus, coll_name: str) -> DataFrame:
         if not stored:
             value = F.lit(None)
         elif ftype == "int":
-            value = F.element_at("long_values", 1).cast("int")
+            value = F.get("long_values", 0).cast("int")
         elif ftype == "long":
-            value = F.element_at("long_values", 1)
+            value = F.get("long_values", 0)
         elif ftype == "float":
-            value = F.element_at("double_values", 1).cast("float")
+            value = F.get("double_values", 0).cast("float")
         elif ftype == "double":
-            value = F.element_at("double_values", 1)
+            value = F.get("double_values", 0)
         elif ftype in ("date", "binary"):
-            value = F.element_at("vals", 1)
+            value = F.get("vals", 0)
         else:
-            value = F.regexp_replace(F.element_at("vals", 1), r"^\s+|\s+$", "")
+            value = F.regexp_replace(F.get("vals", 0), r"^\s+|\s+$", "")
         all_values = F.when(F.size("vals") > 0, F.col("vals")) if stored else F.lit(None).cast("array<string>")
         aggs.append(F.max(F.when(pick, value)).alias(name))
         aggs.append(F.max(F.when(pick, all_values)).alias(f"{name}__all"))

@@ -218,8 +218,8 @@ def parsed_requests(corpus: Corpus, base_dir: str) -> DataFrame:
         F.when(F.col("_reg").isNull(), F.lit("none"))
         .when(~F.col("_ok"), F.lit("error"))
         .when(F.coalesce(F.col("_bad"), F.lit(0)) == 1, F.lit("error"))
-        .when(F.col("offset") < 0, F.lit("error"))
         .when(F.coalesce(F.col("_n"), F.lit(0)) == 0, F.lit("none"))
+        .when(F.col("offset") < 0, F.lit("error"))
         .otherwise(F.lit("ok"))
     )
     return out.select(
@@ -310,7 +310,7 @@ def filter_float(spark: SparkSession, base_dir: str, value: str = "[1.5,2.5]") -
 
 
 def _first_value(c: Corpus, field: str, col: str) -> DataFrame:
-    return c.coerced.filter(F.col("field") == field).select("batch_id", "seq", F.element_at(col, 1).alias("_v"))
+    return c.coerced.filter(F.col("field") == field).select("batch_id", "seq", F.get(col, 0).alias("_v"))
 
 
 def filter_double(spark: SparkSession, base_dir: str, value: str = "[10.0,50.0]") -> DataFrame:
@@ -432,10 +432,10 @@ def run_search_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     index = c.text_index()
     reqs = parsed_requests(c, base_dir).filter(F.col("status") == "ok")
     reqs = reqs.withColumn("qid", F.sha2(F.concat_ws("\u0001", "coll_name", "body"), 256)).transform(materialize)
-    queries = reqs.groupBy("qid", "coll_name", "body").agg(F.max(F.col("offset") + F.col("lim")).alias("k"))
+    queries = reqs.groupBy("qid", "coll_name", "body").agg(F.max(F.col("offset").cast("long") + F.col("lim")).alias("k"))
     ranked = run_queries(c, index, queries, F.col("k"))
     out = reqs.select("req_id", "qid", "offset", "lim").join(ranked, "qid")
-    out = out.filter((F.col("rank") > F.col("offset")) & (F.col("rank") <= F.col("offset") + F.col("lim")))
+    out = out.filter((F.col("rank") > F.col("offset")) & (F.col("rank") <= F.col("offset").cast("long") + F.col("lim")))
     return out.select("req_id", "rank", "batch_id", "seq", "code", "score")
 
 

@@ -26,7 +26,7 @@ def requests(spark: SparkSession, base_dir: str, received_until=None) -> DataFra
     """
     batches = read_table(spark, base_dir, "doc_batches", ["batch_id", "coll_name", "received_at", "delete_json"])
     if received_until is not None:
-        batches = batches.filter(F.col("received_at") <= F.lit(received_until).cast("timestamp_ntz"))
+        batches = batches.filter(F.col("received_at") <= F.lit(str(received_until)).cast("timestamp_ntz"))
     return batches.dropDuplicates(["batch_id"])
 
 

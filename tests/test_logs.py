@@ -9,9 +9,9 @@ VIEW = "host string, log_file string, number int, day string, line string"
 
 def pages_of(spark, numbers_and_lines, page_size, search="hit"):
     # made-up log lines for the test: 'hit' marks a matching line
-    rows = [("h", "all.logs.2021-05-27", n, "2021-05-27", line) for n, line in numbers_and_lines]
+    rows = [("h", "all.logs.2025-03-08", n, "2025-03-08", line) for n, line in numbers_and_lines]
     view = spark.createDataFrame(rows, VIEW)
-    q = spark.createDataFrame([(0, "2021-05-27", search, page_size)], "sid long, day string, search string, page_size int")
+    q = spark.createDataFrame([(0, "2025-03-08", search, page_size)], "sid long, day string, search string, page_size int")
     return sorted((r["page"], r["hits"]) for r in page_hits(view, q).collect())
 
 
@@ -37,8 +37,8 @@ def test_pages_without_match(spark):
 @pytest.fixture(scope="module")
 def two_days(spark):
     rows = [
-        ("h", "all.logs.2021-05-27", 1, "2021-05-27", "light4j 10:27:26.491 INFO HandlerUtil:140 body: {bankCardNumber=6215340301505474410}"),
-        ("h", "all.logs.2021-05-28", 2, "2021-05-28", 'light4j 10:27:26.491 INFO HandlerUtil:249 res(933): {"error":"access is limited"}'),
+        ("h", "all.logs.2025-03-08", 1, "2025-03-08", "ferry 08:15:42.307 INFO CargoDesk:88 cargo: {voucherCode=7300112233445566778}"),
+        ("h", "all.logs.2025-03-09", 2, "2025-03-09", 'ferry 09:01:13.050 INFO CargoDesk:91 sent(12): {"state":"berth is taken"}'),
     ]
     return spark.createDataFrame(rows, VIEW)
 
@@ -49,7 +49,7 @@ def days(spark, view, search, start):
 
 
 def test_days_walk_back(spark, two_days):
-    assert days(spark, two_days, "bankCardNumber", "2021-05-28") == ["2021-05-27"]
-    assert days(spark, two_days, "bankCardNumber", "2021-05-29") == []
-    assert days(spark, two_days, "light4j", "2021-05-28") == ["2021-05-28", "2021-05-27"]
-    assert days(spark, two_days, ":=-", "2021-05-28") == []
+    assert days(spark, two_days, "voucherCode", "2025-03-09") == ["2025-03-08"]
+    assert days(spark, two_days, "voucherCode", "2025-03-10") == []
+    assert days(spark, two_days, "ferry", "2025-03-09") == ["2025-03-09", "2025-03-08"]
+    assert days(spark, two_days, ":=-", "2025-03-09") == []

@@ -8,19 +8,19 @@ def toks(spark, text):
 
 
 def test_word_rules(spark):
-    assert toks(spark, "PayClient:140 a.b:c 1,000.5 don't 临江") == ["payclient", "140", "a.b:c", "1,000.5", "don't", "临", "江"]
-    assert toks(spark, "bankCardNumber=6215340301505474410") == ["bankcardnumber", "6215340301505474410"]
+    assert toks(spark, "CargoDesk:88 a.b:c 1,000.5 don't 临江") == ["cargodesk", "88", "a.b:c", "1,000.5", "don't", "临", "江"]
+    assert toks(spark, "voucherCode=7300112233445566778") == ["vouchercode", "7300112233445566778"]
     assert toks(spark, "{a.b:c=1,000.5}") == ["a.b:c", "1,000.5"]
     assert toks(spark, "don't a.1 1.a a_b Ünïcode x") == ["don't", "a", "1", "1", "a", "a_b", "ünïcode", "x"]
 
 
 def test_log_line(spark):
-    line = "light4j 10:27:26.491 INFO  [XNIO-1 task-2] HandlerUtil:140 body:"
-    assert toks(spark, line) == ["light4j", "10", "27", "26.491", "info", "xnio", "1", "task", "2", "handlerutil", "140", "body"]
+    line = "ferry 08:15:42.307 INFO  [pool-3 job-7] CargoDesk:88 cargo:"
+    assert toks(spark, line) == ["ferry", "08", "15", "42.307", "info", "pool", "3", "job", "7", "cargodesk", "88", "cargo"]
 
 
 def test_han_and_kana(spark):
-    assert toks(spark, "四川省广安市邻水县") == list("四川省广安市邻水县")
+    assert toks(spark, "海东省云川市青石县") == list("海东省云川市青石县")
     assert toks(spark, "NATION_零五 カタカナー") == ["nation_", "零", "五", "カタカナー"]
 
 
