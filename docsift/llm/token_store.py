@@ -29,10 +29,12 @@ from tokenizers import Tokenizer
 END_ID = 0
 SEGMENT_IDS = 1 << 20
 RANK_BYTES = 64
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 500_000
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level BPE splits texts before it merges, and always where white space follows something else.
 PIECES = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+#: So it does between a letter and the marks after it, unless those begin with an apostrophe.
+MARKS_AT_END = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f][^\w\s'][^\w\s]*\Z")
 SEGMENT = "part int, start long, doc_ids array<long>, ends array<long>, levels array<binary>, bitmaps array<binary>, ranks array<binary>"
 
 
@@ -77,23 +79,53 @@ def id_at(position: int, levels: list[bytes], bitmaps: list[bytes], ranks: list[
 
 
 class Encoder:
-    """Ids of texts, as bytes of 32-bit integers, with those of recurring pieces kept at hand."""
+    """Ids of texts, as bytes of 32-bit integers, with those of recurring pieces kept at hand.
+
+    When enough pieces are known, they become the old ones; of those, the next
+    generation takes over what still occurs.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # what looks like a special token in a text is text
         self.known: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         pieces = PIECES.findall(text)
+        if len(self.known) > KNOWN_PIECES:
+            self.old, self.known = self.known, {}
         new = [p for p in set(pieces) if p not in self.known]
-        if len(self.known) + len(new) > KNOWN_PIECES:
-            self.known.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, np.uint32).tobytes()
+        if new:
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, pieces))
 
+    def _learn(self, pieces: list[str]) -> None:
+        known, old, split, parts = self.known, self.old, [], set()
+        for p in pieces:
+            if p in old:
+                known[p] = old[p]
+            elif marks := MARKS_AT_END.search(p):
+                word, end = p[: marks.start() + 1], p[marks.start() + 1 :]
+                split.append((p, word, end))
+                parts.update((word, end))
+            else:
+                parts.add(p)
+        parts = [p for p in parts if p not in known]
+        # pieces that begin with white space give the same ids in one text as each alone
+        spaced = [p for p in parts if p[0] in " \n"]
+        found = self.tokenizer.encode("".join(spaced), add_special_tokens=False)
+        ids = np.array(found.ids, np.uint32).tobytes()
+        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        cuts = (4 * np.searchsorted(starts, np.cumsum([0, *map(len, spaced)]))).tolist()
+        for part, first, last in zip(spaced, cuts, cuts[1:], strict=False):
+            known[part] = ids[first:last]
+        others = [p for p in parts if p[0] not in " \n"]
+        for part, alone in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[part] = np.array(alone.ids, np.uint32).tobytes()
+        for p, word, end in split:
+            known[p] = known[word] + known[end]
+
 
 @lru_cache(1)
 def encoder(tokenizer: str) -> Encoder:
