@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 END_ID = 0
 SEGMENT_IDS = 1 << 20
 RANK_BYTES = 64
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 300_000
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Byte-level BPE splits texts before it merges, and always where white space follows something else.
 PIECES = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
