@@ -64,7 +64,7 @@ def tokenizer_json(name: str = "byte_bpe_50k.json") -> str:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents into token files in the shared folder; report from the files where each document lies."""
     path = f"{checkpoint_dir(spark)}/tokens-{uuid4().hex}"
-    write_token_files(table(spark, folder, "documents"), tokenizer_json(), path)
+    write_token_files(table(spark, folder, "documents"), tokenizer_json(), path, known_pieces=900_000)
     return read_token_digests(spark, path)
 
 

@@ -85,7 +85,8 @@ class Encoder:
     generation takes over what still occurs.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, size: int = KNOWN_PIECES):
+        self.size = size
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # what looks like a special token in a text is text
         self.known: dict[str, bytes] = {}
@@ -93,7 +94,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         pieces = PIECES.findall(text)
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.known) > self.size:
             self.old, self.known = self.known, {}
         new = [p for p in set(pieces) if p not in self.known]
         if new:
@@ -128,18 +129,19 @@ class Encoder:
 
 
 @lru_cache(1)
-def encoder(tokenizer: str) -> Encoder:
+def encoder(tokenizer: str, size: int) -> Encoder:
     """The encoder of this process; Spark runs a process for each core, so it takes no threads of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(tokenizer)
+    return Encoder(tokenizer, size)
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: list[Column] | None = None) -> None:
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: list[Column] | None = None, known_pieces: int = KNOWN_PIECES) -> None:
     """Write the ids of every text of `docs`, each followed by `END_ID`, to a new store.
 
     `tokenizer` is the JSON of a byte-level BPE tokenizer. Documents come in
     ascending `order`, by default that of doc_id, nulls first; ties by text. A null
-    text counts as empty: it has the end id alone.
+    text counts as empty: it has the end id alone. Each Python process keeps the
+    ids of up to twice `known_pieces` words, about 200 bytes each; more save time.
     """
     keys = order or [F.col("doc_id")]
     names = [f"key{i}" for i in range(len(keys))]
@@ -147,7 +149,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, order: list[Co
     end = np.array([END_ID], np.uint32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part, start = encoder(tokenizer), TaskContext.get().partitionId(), 0
+        known, part, start = encoder(tokenizer, known_pieces), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         ids: list[bytes] = []
         size = 0
