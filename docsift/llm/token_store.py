@@ -96,7 +96,7 @@ class Encoder:
         pieces = PIECES.findall(text)
         if len(self.known) > self.size:
             self.old, self.known = self.known, {}
-        new = [p for p in set(pieces) if p not in self.known]
+        new = list(set(pieces).difference(self.known))
         if new:
             self._learn(new)
         return b"".join(map(self.known.__getitem__, pieces))
