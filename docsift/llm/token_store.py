@@ -89,6 +89,10 @@ class Encoder:
         self.size = size
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # what looks like a special token in a text is text
+        # a byte-level token is written with one character for each byte that it stands for
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.known: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -96,12 +100,15 @@ class Encoder:
         pieces = PIECES.findall(text)
         if len(self.known) > self.size:
             self.old, self.known = self.known, {}
-        new = list(set(pieces).difference(self.known))
+        ids = list(map(self.known.get, pieces))
+        new = [i for i, known in enumerate(ids) if known is None]
         if new:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, pieces))
+            self._learn({pieces[i] for i in new})
+            for i in new:
+                ids[i] = self.known[pieces[i]]
+        return b"".join(ids)
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         known, old, split, parts = self.known, self.old, [], set()
         for p in pieces:
             if p in old:
@@ -115,10 +122,9 @@ class Encoder:
         parts = [p for p in parts if p not in known]
         # pieces that begin with white space give the same ids in one text as each alone
         spaced = [p for p in parts if p[0] in " \n"]
-        found = self.tokenizer.encode("".join(spaced), add_special_tokens=False)
-        ids = np.array(found.ids, np.uint32).tobytes()
-        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
-        cuts = (4 * np.searchsorted(starts, np.cumsum([0, *map(len, spaced)]))).tolist()
+        found = np.array(self.tokenizer.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, np.uint32)
+        ids, ends = found.tobytes(), np.cumsum(self.n_bytes[found])
+        cuts = (4 * np.searchsorted(ends, np.cumsum([0, *(len(p.encode()) for p in spaced)]), "right")).tolist()
         for part, first, last in zip(spaced, cuts, cuts[1:], strict=False):
             known[part] = ids[first:last]
         others = [p for p in parts if p[0] not in " \n"]
