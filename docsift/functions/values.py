@@ -89,9 +89,3 @@ def range_parts(value: Column) -> dict[str, Column]:
         & (F.instr(F.lit(OPEN_BRACKETS), first) > 0)
         & (F.instr(F.lit(CLOSE_BRACKETS), last) > 0),
     }
-
-
-def string_sort_key(text: Column) -> Column:
-    """A double that never decreases with the UTF-8 byte order of a string (first 7 bytes)."""
-    head = F.substring(F.hex(F.encode(F.substring(text, 1, 7), "UTF-8")), 1, 14)
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")

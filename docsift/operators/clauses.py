@@ -6,9 +6,10 @@ objects (their OR). Whole tables of queries (delete requests, logged searches)
 are turned into clause rows and matched against a table of document values:
 
 * equality clauses join on (collection, field, key);
-* range clauses join on value bins (equal-width bins over each field's value
-  span, sized from the field's value count), then test the exact bounds, so no
-  query is paired with every document of its field;
+* range clauses and document values are sorted together, which turns a range
+  into an interval of value positions; clauses meet values in blocks of equally
+  many positions, so no query is paired with every document of its field, and
+  values that lie close together or are equal spread over as many blocks;
 * an object matches a document when all its clauses do (count of matched
   clauses = clause count).
 """
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from docsift.functions import dates, values
 from docsift.functions.text import tokenize
+from docsift.operators.sequence import running_total
 from docsift.operators.util import schema_broadcast
+from docsift.session import materialize
 
 CLAUSE_COLUMNS = [
     "qid",
@@ -42,9 +45,8 @@ CLAUSE_COLUMNS = [
     "hi_d",
 ]
 
-# Target number of document values per range bin, and the most bins per field.
-VALUES_PER_BIN = 512
-MAX_BINS = 1 << 16
+# Positions of a field's sorted values in one block of the range join.
+BLOCK = 512
 
 
 def json_objects(text: Column, allow_array: bool) -> tuple[Column, Column]:
@@ -187,8 +189,7 @@ def finish_clauses(typed: DataFrame, extra: list[str]) -> DataFrame:
 def document_points(coerced: DataFrame, token_col: str | None = None) -> DataFrame:
     """Searchable values of documents, one row per (document, field, value).
 
-    Columns: coll_name, field, type, batch_id, seq, eq_key, v_s, v_l, v_d, sk
-    (sk = a double that never decreases with the value's order, for binning).
+    Columns: coll_name, field, type, batch_id, seq, eq_key, v_s, v_l, v_d.
     String fields give their texts, text fields their tokens (`token_col`, or
     the raw texts when None), int/long/date their longs, float/double their doubles.
     """
@@ -208,67 +209,45 @@ def document_points(coerced: DataFrame, token_col: str | None = None) -> DataFra
     eq_key = F.when(t.isin("string", "text"), v_s).when(t.isin(*values.LONG_TYPES), v_l.cast("string")).otherwise(
         v_d.cast("string")
     )
-    sk = F.when(t.isin("string", "text"), values.string_sort_key(v_s)).when(
-        t.isin(*values.LONG_TYPES), v_l.cast("double")
-    ).otherwise(v_d)
-    return exploded.select(*keep, eq_key.alias("eq_key"), v_s.alias("v_s"), v_l.alias("v_l"), v_d.alias("v_d"), sk.alias("sk"))
-
-
-def _range_holds() -> Column:
-    t = F.col("type")
-    s_ok = (
-        F.when(F.col("lo_incl"), F.col("v_s") >= F.col("lo_s")).otherwise(F.col("v_s") > F.col("lo_s"))
-        & F.when(F.col("hi_incl"), F.col("v_s") <= F.col("hi_s")).otherwise(F.col("v_s") < F.col("hi_s"))
-    )
-    return (
-        F.when(t == "string", s_ok)
-        .when(t.isin(*values.LONG_TYPES), F.col("v_l").between(F.col("lo_l"), F.col("hi_l")))
-        .when(t.isin(*values.DOUBLE_TYPES), F.col("v_d").between(F.col("lo_d"), F.col("hi_d")))
-        .otherwise(F.lit(False))
-    )
+    return exploded.select(*keep, eq_key.alias("eq_key"), v_s.alias("v_s"), v_l.alias("v_l"), v_d.alias("v_d"))
 
 
 def range_matches(ranges: DataFrame, points: DataFrame, carry: list[str]) -> DataFrame:
     """(clause, document) pairs where a document value lies in a range clause.
 
-    Bins are equal-width over each field's finite value span, with about
-    VALUES_PER_BIN values per bin; a range expands to the bins it overlaps and
-    joins the points of those bins only.
+    `carry` names the clause columns to keep; they hold qid, obj_idx and clause_idx.
+    Both ends of every range are sorted among the values of their field. An end's
+    position is the number of values before it, so a range holds exactly the values
+    numbered from its low end + 1 to its high end. Only a string range can leave
+    out its bounds; NaN sorts above every number.
     """
     fields = schema_broadcast(ranges.select("coll_name", "field").distinct())
-    points = points.join(fields, ["coll_name", "field"], "left_semi")
-    finite = points.filter(~F.isnan("sk") & (F.abs("sk") < float("inf")))
-    stats = finite.groupBy("coll_name", "field").agg(
-        F.min("sk").alias("_mn"), F.max("sk").alias("_mx"), F.count(F.lit(1)).alias("_n")
+    key = ["coll_name", "field"]
+    value = ["v_s", "v_l", "v_d"]
+    clause = ["qid", "obj_idx", "clause_idx"]
+    ids = ["batch_id", "seq", *clause]
+    before, at, after = F.lit(0), F.lit(1), F.lit(2)
+
+    def ends(side: str, place: Column) -> DataFrame:
+        return ranges.select(*key, *(F.col(f"{side}_{v[-1]}").alias(v) for v in value), place.alias("place"), *clause, F.lit(side).alias("side"))
+
+    low = ends("lo", F.when(F.col("lo_incl"), before).otherwise(after))
+    high = ends("hi", F.when(F.col("hi_incl"), after).otherwise(before))
+    own = points.join(fields, key, "left_semi").select(*key, *value, at.alias("place"), "batch_id", "seq")
+    both = own.unionByName(low.unionByName(high), allowMissingColumns=True)
+    both = both.withColumn("v_d", F.col("v_d") + F.lit(0.0)).withColumn("counts", F.col("side").isNull().cast("int"))
+    placed = running_total(both, key, [*value, "place", *ids, "side"], "counts", "position").transform(materialize)
+
+    found = placed.where("side IS NOT NULL").groupBy(*clause).agg(
+        F.max(F.when(F.col("side") == "lo", F.col("position"))).alias("first"),
+        F.max(F.when(F.col("side") == "hi", F.col("position"))).alias("last"),
     )
-    stats = stats.withColumn(
-        "_nb", F.least(F.greatest(F.ceil(F.col("_n") / VALUES_PER_BIN), F.lit(1)), F.lit(MAX_BINS)).cast("int")
-    ).withColumn("_w", (F.col("_mx") - F.col("_mn")) / F.col("_nb"))
-    stats = schema_broadcast(stats.select("coll_name", "field", "_mn", "_nb", "_w"))
-
-    def bin_of(x: Column) -> Column:
-        scaled = F.least(F.greatest((x - F.col("_mn")) / F.col("_w"), F.lit(0.0)), F.col("_nb") - 1)
-        return F.when(F.col("_w").isNull() | (F.col("_w") <= 0) | F.isnan("_w"), F.lit(0)).otherwise(
-            F.floor(scaled).cast("int")
-        )
-
-    pts = points.join(stats, ["coll_name", "field"], "left").withColumn("_bin", bin_of(F.col("sk")))
-    pts = pts.drop("_mn", "_nb", "_w")
-    t = F.col("type")
-    lo_sk = F.when(t == "string", values.string_sort_key(F.col("lo_s"))).when(
-        t.isin(*values.LONG_TYPES), F.col("lo_l").cast("double")
-    ).otherwise(F.col("lo_d"))
-    hi_sk = F.when(t == "string", values.string_sort_key(F.col("hi_s"))).when(
-        t.isin(*values.LONG_TYPES), F.col("hi_l").cast("double")
-    ).otherwise(F.col("hi_d"))
-    rng = ranges.join(stats, ["coll_name", "field"], "left")
-    rng = rng.withColumn("_lb", bin_of(lo_sk)).withColumn("_hb", bin_of(hi_sk))
-    rng = rng.withColumn(
-        "_bin",
-        F.explode(F.when(F.col("_lb") <= F.col("_hb"), F.sequence("_lb", "_hb")).otherwise(F.array().cast("array<int>"))),
-    ).drop("_mn", "_nb", "_w", "_lb", "_hb")
-    joined = rng.join(pts.drop("type"), ["coll_name", "field", "_bin"])
-    return joined.filter(_range_holds()).select(*carry, "batch_id", "seq")
+    # positions from first + 1 to last, counted from 0
+    blocks = F.sequence(F.floor(F.col("first") / BLOCK), F.floor((F.col("last") - 1) / BLOCK))
+    wanted = ranges.select(*dict.fromkeys([*clause, *key, *carry])).join(found.where("first < last"), clause).withColumn("block", F.explode(blocks))
+    numbered = placed.where("side IS NULL").select(*key, "batch_id", "seq", "position", F.floor((F.col("position") - 1) / BLOCK).alias("block"))
+    pairs = wanted.join(numbered, [*key, "block"]).where("position > first AND position <= last")
+    return pairs.select(*carry, "batch_id", "seq")
 
 
 def match_objects(clauses: DataFrame, points: DataFrame, carry: list[str], doc_filter=None) -> DataFrame:

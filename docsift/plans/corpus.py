@@ -372,7 +372,6 @@ class Corpus:
             F.col("term").alias("v_s"),
             F.lit(None).cast("bigint").alias("v_l"),
             F.lit(None).cast("double").alias("v_d"),
-            F.lit(None).cast("double").alias("sk"),
         )
         return others.unionByName(text)
 
