@@ -111,6 +111,20 @@ def write_log_collection(spark: SparkSession, base_dir: str, out_dir: str, cutof
     return _publish(spark, out_dir, frames, signature, {"lines": ["day"], "postings": ["day"]})
 
 
+def read_log_collection(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and terms of the published log collection, for `days_with_matches` and `page_hits`.
+
+    Both lie in a folder for each day, so a search reads only the days it asks
+    for, and a day that was left out is not found any more.
+    """
+    current = store.current_version(spark, out_dir)
+    if current is None:
+        raise FileNotFoundError(f"no log collection has been published in {out_dir}")
+    line = "host string, log_file string, number int, day string"
+    lines = spark.read.schema(f"{line}, line string, first_shipped_at timestamp_ntz, copies bigint").parquet(f"{current}/lines")
+    return lines, spark.read.schema(f"{line}, term string").parquet(f"{current}/postings")
+
+
 def answer_search_requests(spark: SparkSession, base_dir: str, out_dir: str) -> str:
     """Publish the answers of every logged index search: hits per request, and the
     status (ok, none, error) with paging of every request, failed ones included."""

@@ -43,6 +43,23 @@ def test_purge_drops_whole_days(spark, data_dir):
     assert got == expect
 
 
+def test_searches_of_published_logs(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="docsift-out-")
+    jobs.write_log_collection(spark, base, out, cutoff="2026-11-12")
+    lines, terms = jobs.read_log_collection(spark, out)
+    days = spark.createDataFrame([(0, "ERROR status", "2026-12-05"), (1, "ERROR status", "2026-11-20")], "sid long, search string, start string")
+    found = {(r["sid"], r["day"]) for r in logs.days_with_matches(lines, days, terms).collect()}
+    raw = {(r["sid"], r["day"]) for r in logs.days_with_matches(logs.log_view(spark, base), days).collect()}
+    assert found == {(sid, day) for sid, day in raw if day >= "2026-11-12"} and found != raw
+
+    pages = spark.createDataFrame([(0, "2026-11-11", "status", 50), (1, "2026-11-13", "status", 50)], "sid long, day string, search string, page_size int")
+    found = logs.page_hits(lines, pages, terms)
+    raw = logs.page_hits(logs.log_view(spark, base), pages)
+    assert sorted(found.collect()) == sorted(raw.where("sid = 1").collect()) != []
+    assert raw.where("sid = 0").count() > 0
+
+
 def test_search_answers_round_trip(spark, data_dir):
     from docsift.plans import search
 
