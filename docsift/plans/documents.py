@@ -113,15 +113,19 @@ def derive_sort_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stored_projection(c: Corpus, coll_name: str) -> DataFrame:
+def stored_projection(c: Corpus, coll_name: str, docs: DataFrame | None = None) -> DataFrame:
     """Live documents of one collection shaped for output, one column per declared field.
 
     Unstored fields are null. A stored field is null without values, its single
     (first) value otherwise; text values are trimmed, dates keep the original
-    text, binary keeps the base64 text. Columns named in `lists` keep all values.
+    text, binary keeps the base64 text. `<field>__all` columns keep all values.
+
+    docs: only these (batch_id, seq).
     """
     fields = c.declared_fields(coll_name)
     v = c.collection_values(coll_name)
+    if docs is not None:
+        v = v.join(docs, ["batch_id", "seq"], "left_semi")
     aggs = []
     for name, ftype, _sort, stored in fields:
         pick = F.col("field") == name

@@ -125,6 +125,26 @@ def _predicate(r) -> Column:
     return F.exists(num, lambda x: x.between(F.lit(r["lo_d"]), F.lit(r["hi_d"])))
 
 
+def matching_documents(corpus: Corpus, coll_name: str, query: dict) -> DataFrame:
+    """All hits of one query, unordered: batch_id, seq, code. A query without any clause matches nothing."""
+    rows = query_clause_rows(corpus, coll_name, query)
+    if not rows:
+        return corpus.live.filter(F.lit(False)).select("batch_id", "seq", "code")
+    return _hits(corpus, coll_name, rows).select("batch_id", "seq", "code")
+
+
+def _hits(corpus: Corpus, coll_name: str, rows: list, index: TextIndex | None = None) -> DataFrame:
+    """(batch_id, seq, code, ins_order) of documents that satisfy every clause row."""
+    text_rows = [r for r in rows if r["type"] == "text"]
+    other_rows = [r for r in rows if r["type"] != "text"]
+    cand = _text_candidates(index or corpus.text_index([coll_name]), coll_name, text_rows) if text_rows else None
+    docs = document_table(corpus, coll_name, sorted({r["field"] for r in other_rows}), cand)
+    cond = F.lit(True)
+    for r in other_rows:
+        cond = cond & _predicate(r)
+    return docs.filter(cond).select("batch_id", "seq", "code", "ins_order")
+
+
 def search(
     corpus: Corpus, coll_name: str, query: dict, offset: int = 0, limit: int | None = 10, index: TextIndex | None = None
 ) -> DataFrame:
@@ -140,15 +160,9 @@ def search(
             F.lit(0).alias("rank"), "batch_id", "seq", "code", F.lit(None).cast("double").alias("score")
         )
     text_rows = [r for r in rows if r["type"] == "text"]
-    other_rows = [r for r in rows if r["type"] != "text"]
     if text_rows:
         index = index or corpus.text_index([coll_name])
-    cand = _text_candidates(index, coll_name, text_rows) if text_rows else None
-    docs = document_table(corpus, coll_name, sorted({r["field"] for r in other_rows}), cand)
-    cond = F.lit(True)
-    for r in other_rows:
-        cond = cond & _predicate(r)
-    hits = docs.filter(cond).select("batch_id", "seq", "code", "ins_order")
+    hits = _hits(corpus, coll_name, rows, index)
     if text_rows:
         mult: dict[tuple[str, str], int] = {}
         for r in text_rows:
@@ -280,8 +294,7 @@ def _notices(spark: SparkSession, base_dir: str) -> Corpus:
 
 def _filter(spark: SparkSession, base_dir: str, query: dict) -> DataFrame:
     c = _notices(spark, base_dir)
-    hits = search(c, "notices", query, 0, None)
-    return hits.select("batch_id", "seq", "code")
+    return matching_documents(c, "notices", query)
 
 
 def filter_string_eq(spark: SparkSession, base_dir: str, value: str = "red") -> DataFrame:
@@ -316,7 +329,7 @@ def _first_value(c: Corpus, field: str, col: str) -> DataFrame:
 def filter_double(spark: SparkSession, base_dir: str, value: str = "[10.0,50.0]") -> DataFrame:
     """Live notices with a price in a closed range, with their first price."""
     c = _notices(spark, base_dir)
-    hits = search(c, "notices", {"price": value}, 0, None)
+    hits = matching_documents(c, "notices", {"price": value})
     return hits.join(_first_value(c, "price", "double_values"), ["batch_id", "seq"]).select(
         "batch_id", "seq", "code", F.col("_v").alias("price")
     )
@@ -327,7 +340,7 @@ def filter_date(spark: SparkSession, base_dir: str, value: str = "[20261101,2026
     from docsift.functions.dates import epoch_ms_to_local
 
     c = _notices(spark, base_dir)
-    hits = search(c, "notices", {"published": value}, 0, None)
+    hits = matching_documents(c, "notices", {"published": value})
     first = _first_value(c, "published", "long_values")
     return hits.join(first, ["batch_id", "seq"]).select(
         "batch_id", "seq", "code", epoch_ms_to_local(F.col("_v")).alias("published_ts")
@@ -355,7 +368,7 @@ def match_none(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _notices(spark, base_dir)
     out = None
     for q in NONE_QUERIES:
-        h = search(c, "notices", q, 0, None).select("batch_id", "seq", "code")
+        h = matching_documents(c, "notices", q)
         out = h if out is None else out.unionByName(h)
     return out
 
@@ -383,8 +396,8 @@ def search_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     from docsift.plans.documents import stored_projection
 
     c = _notices(spark, base_dir)
-    top = search(c, "notices", {"body": "会议 通知"}, 0, 10).select("rank", "batch_id", "seq")
-    shaped = stored_projection(c, "notices")
+    top = search(c, "notices", {"body": "会议 通知"}, 0, 10).select("rank", "batch_id", "seq").transform(materialize)
+    shaped = stored_projection(c, "notices", top.select("batch_id", "seq"))
     return top.join(shaped, ["batch_id", "seq"]).select(
         "rank",
         F.col("code").cast("string"),
