@@ -120,14 +120,15 @@ class Encoder:
             else:
                 parts.add(p)
         parts = [p for p in parts if p not in known]
-        # pieces that begin with white space give the same ids in one text as each alone
-        spaced = [p for p in parts if p[0] in " \n"]
+        # pieces that begin with white space and end with something else give the same ids in one text as each alone
+        spaced, others = [], []
+        for p in parts:
+            (spaced if p[0] in " \n" and not p[-1].isspace() else others).append(p)
         found = np.array(self.tokenizer.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, np.uint32)
         ids, ends = found.tobytes(), np.cumsum(self.n_bytes[found])
         cuts = (4 * np.searchsorted(ends, np.cumsum([0, *(len(p.encode()) for p in spaced)]), "right")).tolist()
         for part, first, last in zip(spaced, cuts, cuts[1:], strict=False):
             known[part] = ids[first:last]
-        others = [p for p in parts if p[0] not in " \n"]
         for part, alone in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[part] = np.array(alone.ids, np.uint32).tobytes()
         for p, word, end in split:

@@ -114,6 +114,18 @@ def test_token_files(docs, spark):
         start += len(ids)
 
 
+def test_blank_lines_and_final_newlines_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_str(tokenizer_json())
+    plain.encode_special_tokens = True
+    rng = random.Random(4)
+    known = token_store.Encoder(tokenizer_json(), 50)
+    for k in range(300):
+        text = "".join(rng.choice(["\n", "\n\n", " ", "\n ", "  ", "\t"]) + w for w in prose(k, 8).split()) + rng.choice(["\n", "\n\n", " ", " \n", "\n\t", ""])
+        assert np.frombuffer(known.encode(text), np.uint32).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_learns_repetition_and_marks(spark):
     good = [(k, prose(k), 1) for k in range(60)]
     bad = [(k, " ".join(w + "!!" for w in prose(k).split()), 0) for k in range(60, 90)]
