@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.llm.decontamination import drop_contaminated
-from docsift.llm.language_profiles import drop_unidentified, learn_profiles
+from docsift.llm.language_profiles import drop_unidentified, learn_limits, learn_profiles
 from docsift.llm.mixing import flattened_weights, mix_sources
 from docsift.llm.near_duplicates import drop_near_duplicates
 from docsift.llm.queries import table, tokenizer_json
@@ -23,7 +23,8 @@ from docsift.session import checkpoint_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language."""
-    return drop_unidentified(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return drop_unidentified(docs, profiles, learn_limits(docs, profiles))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

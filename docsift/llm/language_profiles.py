@@ -9,7 +9,7 @@ the n-gram.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,8 @@ from docsift.llm.text_arrays import code_points, letters
 PROFILE_SIZE = 400
 UNKNOWN = "und"
 SHIFT = np.uint64(21)
+#: The share of a language's own texts that its limit is drawn from; the rest may be mislabelled.
+TYPICAL = 0.99
 
 
 def letter_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -57,14 +59,25 @@ class Profiles:
     ranks: np.ndarray
     size: int
 
+    def out_of_place(self, grams: np.ndarray) -> np.ndarray:
+        """For each language, how far its ranks lie apart from those of a text's most frequent n-grams, summed up."""
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        known = np.where((self.grams[at] == grams)[:, None], self.ranks[at], self.size)
+        return np.where(known < self.size, np.abs(known - np.arange(len(grams))[:, None]), self.size).sum(0)
+
+    def distances(self, text: str | None) -> np.ndarray | None:
+        """For each language, how far it is out of place with a text: from 0 to 1, where they share no n-gram. None for a text without letters."""
+        grams = most_frequent(*letter_grams(text or ""), self.size)
+        if not len(grams):
+            return None
+        return self.out_of_place(grams) / (self.size * len(grams)) if self.languages else np.empty(0)
+
     def closest(self, text: str | None) -> tuple[str, float]:
         """The language least out of place and how clearly it leads: 0.5 for a tie with the next, towards 1 for a perfect match."""
         grams = most_frequent(*letter_grams(text or ""), self.size)
         if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        known = np.where((self.grams[at] == grams)[:, None], self.ranks[at], self.size)
-        apart = np.where(known < self.size, np.abs(known - np.arange(len(grams))[:, None]), self.size).sum(0)
+        apart = self.out_of_place(grams)
         best = int(apart.argmin())
         others = np.delete(apart, best)
         if not len(others):
@@ -120,12 +133,38 @@ def identify_language(docs: DataFrame, profiles: Profiles, keep: list[str]) -> D
     return rows.mapInArrow(predict, schema).toDF(*keep, "lang_pred", "score")
 
 
-def drop_unidentified(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """`docs` without those whose language can't be told: they have no letters."""
+def learn_limits(labelled: DataFrame, profiles: Profiles) -> dict[str, float]:
+    """How far out of place a text of each language may be: half-way from the farthest of its own texts in `labelled` to sharing nothing.
+
+    Scripts with many characters lie farther from their profile than alphabets do, so each language has a limit of its own.
+    """
+    places = {lang: k for k, lang in enumerate(profiles.languages)}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(lang, profiles.distances(text)) for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True) if lang in places]
+            found = [(lang, float(apart[places[lang]])) for lang, apart in found if apart is not None]
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], ["lang", "apart"])
+
+    own = labelled.select("text", "lang").where("text is not null and lang is not null").mapInArrow(measure, "lang string, apart double")
+    return {r.lang: (1 + r.far) / 2 for r in own.groupBy("lang").agg(F.percentile_approx("apart", TYPICAL).alias("far")).collect()}
+
+
+def drop_unidentified(docs: DataFrame, profiles: Profiles, limits: Mapping[str, float] | None = None) -> DataFrame:
+    """`docs` without those in no language: they have no letters, or lie beyond the limits of all languages.
+
+    A language that `limits` lacks takes any text with letters, and so do
+    profiles without a language.
+    """
     place = docs.columns.index("text")
+    farthest = np.array([(limits or {}).get(lang, 1.0) for lang in profiles.languages])
+
+    def identified(text: str | None) -> bool:
+        apart = profiles.distances(text)
+        return apart is not None and (not len(apart) or bool((apart <= farthest).any()))
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([profiles.closest(t.as_py())[0] != UNKNOWN for t in batch.column(place)], pa.bool_()))
+            yield batch.filter(pa.array([identified(t.as_py()) for t in batch.column(place)], pa.bool_()))
 
     return docs.mapInArrow(known, docs.schema)

@@ -40,6 +40,22 @@ def test_languages(docs):
     assert language_profiles.learn_profiles(docs.limit(0)).closest("abc") == ("und", 0.0)
 
 
+def test_texts_in_no_language_are_dropped(docs, spark):
+    """The last text is made-up noise in letters that the known languages use."""
+    profiles = language_profiles.learn_profiles(docs)
+    limits = language_profiles.learn_limits(docs, profiles)
+    noise = spark.createDataFrame([(1, prose(77)), (2, "ka mo"), (3, prose(5, 60, ("kdt", "vvm", "nsl", "rrk", "ltd")))], "doc_id long, text string")
+    assert [r.doc_id for r in language_profiles.drop_unidentified(noise, profiles, limits).collect()] == [1, 2]
+    assert language_profiles.drop_unidentified(docs, profiles, limits).count() == docs.count() - 3
+
+
+def test_texts_stay_where_no_language_is_known(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    profiles = language_profiles.learn_profiles(unlabelled)
+    limits = language_profiles.learn_limits(unlabelled, profiles)
+    assert language_profiles.drop_unidentified(unlabelled, profiles, limits).count() == docs.count() - 3
+
+
 def test_near_duplicates_match_brute_force(docs, spark):
     found = near_duplicates.near_duplicate_classes(docs).collect()
     assert len(found) == docs.count()
