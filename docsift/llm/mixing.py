@@ -1,58 +1,56 @@
 """Mix the documents of several sources so that every stretch has their target weights.
 
-Each source is cut into blocks of equally many documents. Its k-th block is
-released at slot k / weight and due at slot (k + 1) / weight (rounded out), as
-in proportionate fair scheduling; slots then go to the released block that is
-due first. At any slot, each source is less than one block away from its exact
-share. The order repeats after as many slots as there are shares, so it is
-worked out once for one such period and joined to all blocks.
+Each source is cut into blocks of equally many documents. Sources are joined in
+pairs, the two lightest first, until one is left. Where two meet, the k-th block
+of each is due at (k + 1/2) / its share of the pair, so both stay within half a
+block of their exact shares there. A block's slot thus follows from its own
+number and the weights alone, for any number of blocks. On the way from a source
+to the top, weights grow at least as fast as Fibonacci numbers, so these halves
+add up to less than 1.7 blocks, however many slots and sources there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from heapq import heappop, heappush
+from decimal import Decimal
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsift.operators.sequence import dense_number
 
-BLOCK_DOCS = 32
-SHARES = 1000
+#: No source is ever this many documents away from its exact share; a block has half as many.
+MOST_APART = 32
+BLOCK_DOCS = MOST_APART // 2
+#: Weights are whole numbers that add up to about this.
+WHOLE = 10**17
 FLATTEN = 0.5
+MEETINGS = "array<struct<whole: decimal(18,0), own: decimal(18,0), first: int>>"
 
 
-def share_out(weights: Mapping[str | None, float], shares: int = SHARES) -> dict[str | None, int]:
-    """Whole shares in proportion to the weights: one each at least, four times as many as sources at least, largest remainders first."""
-    shares = max(shares, 4 * len(weights))
-    if not weights:
-        return {}
-    if min(weights.values()) <= 0:
+def meetings(weights: Mapping[str | None, float]) -> dict[str | None, list[tuple[int, int, int]]]:
+    """For each source, the pairs that it is part of, from the lowest up: the pair's weight, that of its own side, and 1 for the side that goes first in a tie."""
+    if weights and min(weights.values()) <= 0:
         raise ValueError("weights must be positive")
-    exact = {s: w / sum(weights.values()) * (shares - len(weights)) for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[: shares - sum(out.values())]:
-        out[s] += 1
+    total = sum(map(Fraction, weights.values()))
+    out: dict[str | None, list[tuple[int, int, int]]] = {s: [] for s in weights}
+    waiting = [(max(1, round(Fraction(weights[s]) / total * WHOLE)), k, [s]) for k, s in enumerate(sorted(weights, key=str))]
+    heapify(waiting)
+    while len(waiting) > 1:
+        pair = heappop(waiting), heappop(waiting)
+        whole = pair[0][0] + pair[1][0]
+        for first, (own, _, sources) in zip((1, 0), pair, strict=True):
+            for s in sources:
+                out[s].append((whole, own, first))
+        heappush(waiting, (whole, min(pair[0][1], pair[1][1]), pair[0][2] + pair[1][2]))
     return out
 
 
-def fair_period(shares: Mapping[str | None, int]) -> list[str | None]:
-    """The source of each slot of one period, by earliest deadline among the blocks released."""
-    period = sum(shares.values())
-    names = sorted(shares, key=str)
-    waiting = [(0, i, 0) for i in range(len(names))]
-    ready: list[tuple[int, int, int]] = []
-    order = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, i, k = heappop(waiting)
-            heappush(ready, (-(-(k + 1) * period // shares[names[i]]), i, k))
-        _, i, k = heappop(ready)
-        order.append(names[i])
-        if k + 1 < shares[names[i]]:
-            heappush(waiting, ((k + 1) * period // shares[names[i]], i, k + 1))
-    return order
+def block_slot(block: str, met: str) -> Column:
+    """The slot of a source's block (from 0), given the column with the source's `meetings`; no two blocks share one."""
+    return F.expr(f"aggregate({met}, cast({block} as bigint), (at, m) -> (cast(2 * at + 1 as decimal(19,0)) * m.whole - m.first) div (2 * m.own))")
 
 
 def flattened_weights(docs: DataFrame, power: float = FLATTEN) -> dict[str | None, float]:
@@ -69,30 +67,17 @@ def schedule_sources(docs: DataFrame, weights: Mapping[str | None, float]) -> Da
     left out or repeated. A null source is a source of its own. Sources that
     `weights` lacks raise an error when they are met.
     """
-    spark, order = docs.sparkSession, fair_period(share_out(weights))
-    seen: dict[str | None, int] = {}
-    slots = []
-    for slot, source in enumerate(order):
-        seen[source] = seen.get(source, -1) + 1
-        slots.append((source, seen[source], slot))
-    shares = {s: n + 1 for s, n in seen.items()}
-    # one row for each share, which the number of sources bounds
-    period = spark.createDataFrame([(s, k, slot, shares[s]) for s, k, slot in slots], "target string, nth long, at long, shares long")
-    sizes = period.where("nth = 0").select("target", "shares")
+    rows = [(s, [(Decimal(whole), Decimal(own), first) for whole, own, first in met]) for s, met in meetings(weights).items()]
+    known = docs.sparkSession.createDataFrame(rows, f"target string, met {MEETINGS}")
 
     key = [F.col(c) for c in ("doc_id", "text") if c in docs.columns]
     rows = docs.select(F.col("source").cast("string").alias("source"), F.xxhash64(*key).alias("place"), F.struct(*docs.columns).alias("row"))
     # numbering joins on its group, so a null source needs a name there
     named = rows.withColumn("group", F.coalesce(F.concat(F.lit("source "), "source"), F.lit("none")))
-    numbered = dense_number(named, ["group"], ["place"], "number")
-    block = F.floor((F.col("number") - 1) / BLOCK_DOCS)
-    blocks = numbered.withColumn("block", block).join(F.broadcast(sizes), F.col("source").eqNullSafe(F.col("target")), "left").drop("target")
-    known = F.when(F.col("shares").isNull(), F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce("source", F.lit("null"))))).otherwise(F.col("shares"))
-    blocks = blocks.withColumn("shares", known.cast("long")).withColumn("turn", F.floor(F.col("block") / F.col("shares")))
-    blocks = blocks.withColumn("step", F.col("block") % F.col("shares"))
-    same = F.col("source").eqNullSafe(F.col("target")) & (F.col("step") == F.col("nth"))
-    out = blocks.join(F.broadcast(period.drop("shares")), same)
-    return out.select("row", "source", "number", (F.col("turn") * len(order) + F.col("at")).alias("slot"))
+    numbered = dense_number(named, ["group"], ["place"], "number").withColumn("block", F.floor((F.col("number") - 1) / BLOCK_DOCS))
+    blocks = numbered.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("target")), "left")
+    unknown = F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce("source", F.lit("null")))).cast("long")
+    return blocks.select("row", "source", "number", F.when(F.col("met").isNull(), unknown).otherwise(block_slot("block", "met")).alias("slot"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:

@@ -91,13 +91,20 @@ def test_contamination(docs, spark):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
-def test_fair_period_stays_within_one_block():
-    shares = mixing.share_out({"a": 5.0, "b": 3.0, None: 0.5, "d": 0.01}, 200)
-    order = mixing.fair_period(shares)
-    for source, share in shares.items():
-        placed = np.cumsum([s == source for s in order])
-        assert placed[-1] == share
-        assert np.abs(placed - np.arange(1, len(order) + 1) * share / len(order)).max() < 1
+@pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, None: 0.5, "d": 0.01}, {"a": 2.0, "b": 1.0}, {"a": 1.0, "b": 0.0001}, {str(k): 1.0 + k % 7 for k in range(40)}, {"a": 1.0}])
+def test_sources_never_drift_from_their_exact_weights(spark, weights):
+    slots = 100_000
+    total = sum(weights.values())
+    taken = np.zeros(slots, int)
+    for source, met in mixing.meetings(weights).items():
+        share = weights[source] / total
+        literal = ", ".join(f"named_struct('whole', {w}BD, 'own', {o}BD, 'first', {f})" for w, o, f in met)
+        column = F.expr(f"cast(array({literal}) as {mixing.MEETINGS})").alias("met")
+        placed = spark.range(int(slots * share) + 3).select("id", column).select(mixing.block_slot("id", "met").alias("slot")).toPandas()["slot"].to_numpy()
+        own = np.bincount(placed[placed < slots], minlength=slots)
+        taken += own
+        assert np.abs(np.cumsum(own) - np.arange(1, slots + 1) * share).max() * mixing.BLOCK_DOCS < 32
+    assert (taken == 1).all()
 
 
 def test_mixture_keeps_every_row(docs, spark):
