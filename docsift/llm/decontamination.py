@@ -7,22 +7,34 @@ is a query. Block-max WAND skips the blocks whose summed largest weights stay
 under the threshold and scores the items of the others. Each item found is then
 verified: the word triples of both its question and its answer must occur
 around the passage.
+
+Items of a few words are too short for that. They are looked up by their whole
+question, and their whole answer must follow it. In scripts without spaces, each
+character is a word.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsift.llm.text_arrays import span_hashes, spans, windows, word_characters, word_hashes, code_points
+from docsift.llm.text_arrays import span_hashes, spans, windows, word_characters, code_points
 
 STEP = 64
+#: Items of fewer words must occur as they are.
 LEAST_WORDS = 8
+#: What may stand between a short question and its answer.
+LABELS = ["", "a", "answer", "the answer is", "antwort", "réponse", "respuesta", "答", "答案", "答え"]
+#: Blocks of Thai and Lao, Myanmar, Khmer, kana, Han and half-width kana.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF)]
 BLOCK = 32
 K1, B = 1.2, 0.75
 SCORE = 0.5
@@ -32,10 +44,33 @@ PASS_BYTES = 32_000_000
 MATCHES = "doc_id long, item_id string, score double, question_overlap double, answer_overlap double"
 
 
+@lru_cache(1)
+def unspaced_characters() -> np.ndarray:
+    """For every code point, whether it belongs to a word in a script without spaces between words."""
+    table = np.zeros(0x110000, bool)
+    for first, last in UNSPACED:
+        table[first : last + 1] = [chr(c).isalnum() or unicodedata.category(chr(c))[0] == "M" for c in range(first, last + 1)]
+    return table
+
+
+def words_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words in lower case, and where each starts; characters of scripts without spaces are words of their own."""
+    codes = code_points(text.lower())
+    inside, alone = word_characters()[codes], unspaced_characters()[codes]
+    if not alone.any():
+        starts, ends = spans(inside)
+        return span_hashes(codes, starts, ends), starts
+    starts, ends = spans(inside & ~alone)
+    single = np.flatnonzero(alone)
+    starts, ends = np.concatenate([starts, single]), np.concatenate([ends, single + 1])
+    order = np.argsort(starts)
+    return span_hashes(codes, starts[order], ends[order]), starts[order]
+
+
 def split_answer(text: str) -> int:
     """Where the answer begins: the last sentence or line, or the second half of a text that has only one."""
     text = text.rstrip()
-    ends = [m.end() for m in re.finditer(r"[.?!:]\s+|\n", text)]
+    ends = [m.end() for m in re.finditer(r"[.?!:]\s+|[。？！：]\s*(?=\S)|\n", text)]
     return ends[-1] if ends else len(text) // 2
 
 
@@ -55,11 +90,19 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[str, str]]):
         parsed = []
+        #: by the length of their questions and the questions' hashes: short items and their answers
+        self.short: dict[int, dict[int, list[tuple[str, np.ndarray]]]] = defaultdict(lambda: defaultdict(list))
         for item, text in items:
-            codes = code_points(text.lower())
-            starts, ends = spans(word_characters()[codes])
-            if len(starts) >= LEAST_WORDS:
-                parsed.append((len(starts), item, span_hashes(codes, starts, ends), int(np.searchsorted(starts, split_answer(text)))))
+            words, starts = words_of(text)
+            answer = int(np.searchsorted(starts, split_answer(text)))
+            if len(words) >= LEAST_WORDS:
+                parsed.append((len(words), item, words, answer))
+            elif len(words):
+                answer = min(max(answer, 1), max(1, len(words) - 1))
+                self.short[answer][int(windows(words[:answer], answer)[0])].append((item, words[answer:]))
+        self.short = {size: dict(known) for size, known in self.short.items()}
+        self.labels = [words_of(label)[0] for label in LABELS]
+        self.questions = {size: np.array(list(known), np.uint64) for size, known in self.short.items()}
         parsed.sort(key=lambda x: x[:2])
         self.items = [item for _, item, _, _ in parsed]
         self.lengths = np.array([n for n, _, _, _ in parsed])
@@ -106,10 +149,24 @@ class BenchmarkIndex:
         score = np.bincount(where, self.weight[posting])
         return [(int(f // len(self.items)), int(f % len(self.items)), float(s)) for f, s in zip(found[score >= SCORE], score[score >= SCORE], strict=True)]
 
+    def short_matches(self, words: np.ndarray) -> set[str]:
+        """The short items in a text. One of a single word has no answer that could confirm it, so it must be the whole text."""
+        found = set()
+        for size, known in self.short.items():
+            if len(words) < size:
+                continue
+            runs = windows(words, size)
+            for at in np.flatnonzero(np.isin(runs, self.questions[size])).tolist():
+                for item, answer in known[int(runs[at])]:
+                    after = words[at + size :]
+                    if any(np.array_equal(after[: len(x) + len(answer)], np.concatenate([x, answer])) for x in self.labels) if len(answer) else len(words) == size:
+                        found.add(item)
+        return found
+
     def matches(self, text: str | None) -> dict[str, tuple[float, float, float]]:
         """The verified items in a text, each with its best score and the overlap of its question and answer."""
-        words = word_hashes(text or "")
-        found: dict[str, tuple[float, float, float]] = {}
+        words, _ = words_of(text or "")
+        found: dict[str, tuple[float, float, float]] = dict.fromkeys(self.short_matches(words), (1.0, 1.0, 1.0))
         if not len(words) or not self.items:
             return found
         for passage, item, score in self.retrieve(words):
@@ -126,8 +183,7 @@ class BenchmarkIndex:
 def benchmark_indexes(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     """Indexes that together hold the whole benchmark, each of about `PASS_BYTES` of text at most.
 
-    Items without an id or text are left out, and so are those of under
-    `LEAST_WORDS` words, which occur in ordinary prose by chance.
+    Items without an id or text are left out.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text")).dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -86,11 +86,19 @@ def test_blocks_lose_no_link(spark, monkeypatch):
 def test_contamination(docs, spark):
     item = prose(3).split(" ")[20:45]
     benchmark = spark.createDataFrame([("q", " ".join(item).upper()), ("none", prose(99, 30)), ("short", "ka mo"), ("null", None)], "item_id string, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, benchmark).collect()} == {(3, "q"), (4, "q")}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, benchmark).collect()} == {(3, "q"), (4, "q"), (3, "short"), (4, "short")}
     assert decontamination.drop_contaminated(docs, benchmark).count() == docs.count() - 2
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_items_and_scripts_without_spaces_are_found():
+    """The items are made up for the test."""
+    items = [("capital", "Capital of France? Paris"), ("sum", "2 + 2? 4"), ("chinese", "中国最长的河流是哪一条？长江。"), ("brief", "水的化学式？H2O"), ("thai", "เมืองหลวงของไทยคือ กรุงเทพ"), ("word", "Yes")]
+    index = decontamination.BenchmarkIndex(items)
+    texts = ["x y capital of France? Answer: Paris. z", "so 2 + 2 = 4", "我们先来看这道题目：中国最长的河流是哪一条？长江。下一题。", "问：水的化学式？答：H2O", "ถาม เมืองหลวงของไทยคือ กรุงเทพ ครับ", "yes", "Yes, the capital of France is large. Paris", "中国的河流很长", "", None]
+    assert [set(index.matches(t)) for t in texts] == [{"capital"}, {"sum"}, {"chinese"}, {"brief"}, {"thai"}, {"word"}, set(), set(), set(), set()]
+
+
 @pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, None: 0.5, "d": 0.01}, {"a": 2.0, "b": 1.0}, {"a": 1.0, "b": 0.0001}, {str(k): 1.0 + k % 7 for k in range(40)}, {"a": 1.0}])
 def test_sources_never_drift_from_their_exact_weights(spark, weights):
     slots = 100_000
