@@ -5,13 +5,14 @@ by letters set apart. Such words are seen as the output of a noisy channel: a
 lattice holds the letters that each character may stand for, and the Viterbi
 algorithm finds the reading that is likeliest under a character model of the
 whole corpus. The restored texts are scored by words and stems learned from
-labelled documents.
+labelled documents. Letters may also be hidden by asterisks; such a word counts
+as any telling word or stem that fits what is left of it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,7 +35,8 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SIGNS = "".join(map(re.escape, LOOKALIKES))
 LETTER = r"[^\W\d_]"
 WORDS = re.compile(f"{LETTER}+")
-DISGUISED = re.compile(rf"(?<![{SIGNS}])[{SIGNS}]{{1,2}}{LETTER}|{LETTER}[0-9@$]{{1,2}}(?![{SIGNS}])|({LETTER})\1\1")
+DISGUISED = re.compile(rf"{LETTER}.*[{SIGNS}]|[{SIGNS}].*{LETTER}|({LETTER})\1")
+MASKED = re.compile(rf"(?:{LETTER}+\*+|\*+{LETTER}+)(?:{LETTER}|\*)*")
 APART = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){2,}(?![^\W_])")
 EDGES = "\"'.,;:?!()[]{}<>&%#*"
 
@@ -89,8 +91,9 @@ class Restorer:
             if sign in " ._-":
                 options = [("", CHANGE / 3), (" ", 0.0)]
             else:
-                lengths = {length} if length < 3 else {1, 2}
-                options = [(c * n, CHANGE * (c != sign)) for c in LOOKALIKES.get(sign, sign) for n in lengths]
+                # a doubled letter is mostly meant, a longer run never is
+                lengths = {1: {1: 0}, 2: {2: 0, 1: CHANGE}}.get(length, {1: 0, 2: 0})
+                options = [(c * n, CHANGE * (c != sign) + cost) for c in LOOKALIKES.get(sign, sign) for n, cost in lengths.items()]
             reached: dict[str, tuple[float, str]] = {}
             for state, (score, text) in states.items():
                 for letter, cost in options:
@@ -107,7 +110,7 @@ class Restorer:
         """The distinct words of a text in lower case, disguised ones as they are read."""
         text = (text or "").lower()
         tokens = set(text.split())
-        odd = {t for t in tokens if DISGUISED.search(t)}
+        odd = {t for t in tokens if DISGUISED.search(t.strip(EDGES))}
         found = set(WORDS.findall(" ".join(tokens - odd)))
         for token in odd:
             found.update(WORDS.findall(token))
@@ -117,6 +120,15 @@ class Restorer:
         return found
 
 
+def masked_marks(text: str | None, chosen: Iterable[str]) -> set[str]:
+    """Those of the `chosen` marks that a word with letters hidden by asterisks may begin with."""
+    found = set()
+    for word in set(MASKED.findall((text or "").lower())) if "*" in (text or "") else ():
+        whole = word + " "
+        found.update(m for m in chosen if len(m) <= len(whole) and "*" in word[: len(m)] and word[: len(m)].strip("*") and all(a == b or a == "*" and b != " " for a, b in zip(whole, m, strict=False)))
+    return found
+
+
 def _gain(hit: np.ndarray, miss: np.ndarray, hits: int, misses: int) -> np.ndarray:
     """Log-likelihood ratio of a word occurring in `hit` of `hits` toxic and `miss` of `misses` other documents, against independence."""
     total, n = hit + miss, hits + misses
@@ -180,7 +192,8 @@ def score_toxicity(docs: DataFrame, restorer: Restorer, model: tuple[dict[str, f
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, telling = Restorer(counts), re.compile("(?<= )(?:" + "|".join(sorted(chosen, key=len, reverse=True)) + ")") if chosen else re.compile(r"(?!)")
         for batch in batches:
-            found = [set(telling.findall(f" {' '.join(known.words(t.as_py()))} ")) for t in batch.column("text")]
+            texts = batch.column("text").to_pylist()
+            found = [set(telling.findall(f" {' '.join(known.words(t))} ")) | masked_marks(t, chosen) for t in texts]
             scores = np.array([1 - np.prod([1 - chosen[w] for w in sorted(ws)]) if ws else rest for ws in found], float)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], [*keep, "score", "predicted"])
 

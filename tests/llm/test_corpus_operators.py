@@ -191,6 +191,17 @@ def test_disguised_words_are_restored(spark):
     assert [r.predicted for r in found.orderBy("doc_id").collect()] == [0, 1, 1, 1, 0, 0, 0]
 
 
+def test_heavily_disguised_words_are_restored(spark):
+    """'loskerat' is a made-up insult, and so are its disguises."""
+    rows = [(k, prose(k) + (" loskerat" if k % 5 == 0 else ""), int(k % 5 == 0)) for k in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    restorer = toxicity.Restorer(toxicity.learn_characters(table))
+    model = toxicity.learn_toxic_words(table, restorer)
+    tests = ["a l05k3r47 here", "105k3r4t", "lloosskkeerraatt", "you losk****!", "l*******", "2 * 3 * 4 **ka** mo*", "a moolla 12ka"]
+    found = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(tests)), "doc_id int, text string"), restorer, model, ["doc_id"])
+    assert [r.predicted for r in found.orderBy("doc_id").collect()] == [1, 1, 1, 1, 1, 0, 0]
+
+
 def test_secret_patterns():
     """The keys are made up for the test."""
     text = "my Token: 'abc123' secret=short AKIA" + "Z9" * 8 + " and " + "0f" * 12
