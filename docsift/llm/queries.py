@@ -8,7 +8,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsift.llm import source_divergence as divergence
 from docsift.llm.decontamination import find_contamination
+from docsift.llm.document_digests import digest_documents, learn_ranks
+from docsift.llm.filter_audit import audit_filters
 from docsift.llm.language_profiles import identify_language, learn_profiles
 from docsift.llm.mixing import flattened_weights, schedule_sources
 from docsift.llm.near_duplicates import near_duplicate_classes
@@ -106,3 +109,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document."""
     docs = table(spark, folder, "documents")
     return find_secrets(docs, learn_field(docs))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and each source's telling terms."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def document_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest of every document, compared with those of an edited copy and of the next document."""
+    docs = table(spark, folder, "documents")
+    return digest_documents(docs, learn_ranks(docs))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes in each source, for every order of them."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
