@@ -42,9 +42,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> Iterator[pa.RecordBatch]:
         for (lang, source), terms in uses.items():
-            n, own = len(terms), documents[lang, source]
-            columns = [[lang] * n, [source] * n, pa.array(list(terms), pa.binary()).cast(pa.string()), list(terms.values()), [own[t] for t in terms]]
-            yield pa.RecordBatch.from_pydict(dict(zip(["lang", "source", "term", "n", "docs"], columns, strict=True)))
+            own = documents[lang, source]
+            columns = [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), pa.array(list(terms), pa.binary()).cast(pa.string())]
+            columns += [pa.array(list(terms.values()), pa.int64()), pa.array([own[t] for t in terms], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
         uses.clear()
         documents.clear()
 
