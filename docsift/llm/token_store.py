@@ -88,7 +88,8 @@ class Encoder:
     def __init__(self, tokenizer: str, size: int = KNOWN_PIECES):
         self.size = size
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # what looks like a special token in a text is text
+        # the tokenizer finds these before it splits a text, so texts with one are not cut into pieces
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
         # a byte-level token is written with one character for each byte that it stands for
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -97,6 +98,8 @@ class Encoder:
         self.old: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
         pieces = PIECES.findall(text)
         if len(self.known) > self.size:
             self.old, self.known = self.known, {}
