@@ -23,7 +23,6 @@ from docsift.llm.text_arrays import blanks, code_points, mix, span_hashes, spans
 
 ROWS = 1 << 16
 WIDTH = 12
-SAMPLE = 6000
 EPOCHS = 8
 RATE = 0.2
 SEED = 7
@@ -44,7 +43,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         found = [np.unique(features(t.as_py()), return_counts=True) for t in batch.column("text")]
         shares = [(c / max(1, c.sum())).astype(np.float32).tobytes() for _, c in found]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([r.astype(np.int32).tobytes() for r, _ in found]), pa.array(shares)], ["label", "rows", "shares"])
+        columns = [batch.column("place"), batch.column("label"), pa.array([r.astype(np.int32).tobytes() for r, _ in found], pa.binary()), pa.array(shares, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["place", "label", "rows", "shares"])
 
 
 def fit_embeddings(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, float]:
@@ -67,13 +67,15 @@ def fit_embeddings(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[
     return vectors @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0])
 
 
-def learn_quality(labelled: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """Learn from `labelled` (doc_id, text, label 0 or 1), from `sample` of its rows at most, picked by a hash of doc_id.
+def learn_quality(labelled: DataFrame) -> tuple[np.ndarray, float]:
+    """Learn from all of `labelled` (doc_id, text, label 0 or 1), which should be a bounded sample: its features are collected.
 
-    Rows without a label teach nothing. Without any labelled row, every score is 0.5.
+    Rows without a label teach nothing, repeated rows teach twice. Without any
+    labelled row, every score is 0.5.
     """
-    rows = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", F.col("label").cast("int").alias("label"))
-    found = rows.mapInArrow(_count_features, "label int, rows binary, shares binary").collect()
+    rows = labelled.where("label is not null").select(F.xxhash64("doc_id", "text").alias("place"), "text", F.col("label").cast("int").alias("label"))
+    found = rows.mapInArrow(_count_features, "place long, label int, rows binary, shares binary").collect()
+    found.sort(key=lambda r: (r.place, r.label))  # rows come in any order, but examples teach in a fixed one
     return fit_embeddings([(r.label, np.frombuffer(r.rows, np.int32), np.frombuffer(r.shares, np.float32)) for r in found])
 
 

@@ -71,33 +71,39 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_digests(spark, path)
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The documents whose label is known: doc_id, text and label."""
-    known = labels.select(F.col("doc_id").alias("labelled"), F.col(label).alias("label")).dropna().dropDuplicates(["labelled"])
-    return docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("labelled")).drop("labelled")
+def labelled(docs: DataFrame, labels: DataFrame, label: str, sample: int = 6000) -> DataFrame:
+    """Documents whose label is known: doc_id, text and label, for `sample` labelled ids at most, picked by a hash.
+
+    The ids are picked before any text is read. As there are so few, they go to
+    the documents, and no text is shuffled.
+    """
+    known = labels.select(F.col("doc_id").alias("labelled"), F.col(label).cast("int").alias("label")).dropna().dropDuplicates(["labelled"])
+    chosen = known.orderBy(F.xxhash64("labelled"), "labelled").limit(sample)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).drop("labelled")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from labelled ones in two of three folds."""
-    docs = table(spark, folder, "documents").withColumn("held_out", fold(F.col("doc_id"), 3) == 1)
-    model = learn_quality(labelled(docs.where("not held_out"), table(spark, folder, "labels"), "quality"))
-    return score_quality(docs, model, ["doc_id", "held_out"])
+    docs, held_out = table(spark, folder, "documents"), fold(F.col("doc_id"), 3) == 1
+    model = learn_quality(labelled(docs, table(spark, folder, "labels").where(~held_out), "quality"))
+    return score_quality(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
 
 
-def document_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and a verdict for every document; those labelled as good are the trusted texts."""
+def document_rules(spark: SparkSession, folder: str, trusted: int = 100_000) -> DataFrame:
+    """Counts and a verdict for every document. `trusted` of the documents labelled as good, at most, are the trusted texts."""
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("good")).distinct()
-    known = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good"), "left")
+    good = good.orderBy(F.xxhash64("good"), "good").limit(trusted)
+    known = docs.select("doc_id", "text").join(F.broadcast(good), F.col("doc_id") == F.col("good"), "left")
     return judge_quality(docs, learn_ratios(known.select("text", F.col("good").isNotNull().alias("trusted"))))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from labelled ones in four of five folds."""
-    docs = table(spark, folder, "documents").withColumn("held_out", fold(F.col("doc_id"), 5) == 0)
+    docs, held_out = table(spark, folder, "documents"), fold(F.col("doc_id"), 5) == 0
     restorer = Restorer(learn_characters(docs))
-    model = learn_toxic_words(labelled(docs.where("not held_out"), table(spark, folder, "labels"), "toxic"), restorer)
-    return score_toxicity(docs, restorer, model, ["doc_id", "held_out"])
+    model = learn_toxic_words(labelled(docs, table(spark, folder, "labels").where(~held_out), "toxic"), restorer)
+    return score_toxicity(docs.withColumn("held_out", held_out), restorer, model, ["doc_id", "held_out"])
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from docsift.llm.text_arrays import code_points, letters, mix
 
 CELLS = 1 << 20
-SAMPLE = 6000
 STEMS = range(3, 9)
 LEAST_DOCUMENTS = 3
 LEAST_ODDS = 4
@@ -35,10 +34,14 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SIGNS = "".join(map(re.escape, LOOKALIKES))
 LETTER = r"[^\W\d_]"
 WORDS = re.compile(f"{LETTER}+")
-DISGUISED = re.compile(rf"{LETTER}.*[{SIGNS}]|[{SIGNS}].*{LETTER}|({LETTER})\1")
-MASKED = re.compile(rf"(?:{LETTER}+\*+|\*+{LETTER}+)(?:{LETTER}|\*)*")
+SIGN = re.compile(f"[{SIGNS}]")
+DOUBLED = re.compile(rf"({LETTER})\1")
+MASKED = re.compile(rf"(?:{LETTER}|\*)+")
 APART = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){2,}(?![^\W_])")
 EDGES = "\"'.,;:?!()[]{}<>&%#*"
+#: Longer tokens, as in scripts without spaces, are read in overlapping pieces of this length.
+PIECE = 64
+OVERLAP = 24
 
 
 def _cells(line: np.ndarray, size: int) -> np.ndarray:
@@ -71,6 +74,18 @@ def learn_characters(docs: DataFrame) -> np.ndarray:
     return table
 
 
+def disguised(token: str) -> bool:
+    """Whether a token has a letter and a sign that may stand for one, or a doubled letter."""
+    return bool(SIGN.search(token) and WORDS.search(token) or DOUBLED.search(token))
+
+
+def pieces(token: str) -> list[str]:
+    """The token itself, or the disguised ones of its pieces if it is long."""
+    if len(token) <= PIECE:
+        return [token]
+    return [p for k in range(0, len(token) - OVERLAP, PIECE - OVERLAP) if disguised(p := token[k : k + PIECE])]
+
+
 class Restorer:
     """Reads disguised words by a character model."""
 
@@ -110,20 +125,22 @@ class Restorer:
         """The distinct words of a text in lower case, disguised ones as they are read."""
         text = (text or "").lower()
         tokens = set(text.split())
-        odd = {t for t in tokens if DISGUISED.search(t.strip(EDGES))}
+        odd = {t for t in tokens if disguised(t.strip(EDGES))}
         found = set(WORDS.findall(" ".join(tokens - odd)))
         for token in odd:
             found.update(WORDS.findall(token))
-            found.update(WORDS.findall(self.read(token.strip(EDGES))))
+            for piece in pieces(token.strip(EDGES)):
+                found.update(WORDS.findall(self.read(piece)))
         for apart in set(APART.findall(text)):
-            found.update(WORDS.findall(self.read(apart)))
+            for k in range(0, max(1, len(apart) - OVERLAP), PIECE - OVERLAP):
+                found.update(WORDS.findall(self.read(apart[k : k + PIECE])))
         return found
 
 
 def masked_marks(text: str | None, chosen: Iterable[str]) -> set[str]:
     """Those of the `chosen` marks that a word with letters hidden by asterisks may begin with."""
     found = set()
-    for word in set(MASKED.findall((text or "").lower())) if "*" in (text or "") else ():
+    for word in {w for w in MASKED.findall((text or "").lower()) if "*" in w and w.strip("*")} if "*" in (text or "") else ():
         whole = word + " "
         found.update(m for m in chosen if len(m) <= len(whole) and "*" in word[: len(m)] and word[: len(m)].strip("*") and all(a == b or a == "*" and b != " " for a, b in zip(whole, m, strict=False)))
     return found
@@ -162,9 +179,9 @@ def choose_marks(toxic: np.ndarray, row: np.ndarray, mark: np.ndarray, names: pa
     return chosen, float((toxic & left).sum() / max(2, left.sum()))
 
 
-def learn_toxic_words(labelled: DataFrame, restorer: Restorer, sample: int = SAMPLE) -> tuple[dict[str, float], float]:
-    """`choose_marks` on `labelled` (doc_id, text, label 0 or 1): on `sample` of its rows at most, picked by a hash of doc_id."""
-    rows = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", F.col("label").cast("int").alias("label"))
+def learn_toxic_words(labelled: DataFrame, restorer: Restorer) -> tuple[dict[str, float], float]:
+    """`choose_marks` on all of `labelled` (doc_id, text, label 0 or 1), which should be a bounded sample: its marks are collected."""
+    rows = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
     counts = restorer.counts
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import os
 import random
 import tempfile
+import time
 import zlib
 
 import numpy as np
@@ -136,7 +137,7 @@ def test_token_files(docs, spark):
     path = f"{tempfile.mkdtemp(prefix='tokens-')}/store"
     token_store.write_token_files(odd, tokenizer_json(), path)
     plain = Tokenizer.from_str(tokenizer_json())
-    plain.encode_special_tokens = True
+
     start = 0
     for r in token_store.read_token_digests(spark, path).orderBy("start").collect():
         text = odd.where(F.col("doc_id").eqNullSafe(F.lit(r.doc_id))).first().text or ""
@@ -149,7 +150,7 @@ def test_blank_lines_and_final_newlines_keep_their_ids():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(tokenizer_json())
-    plain.encode_special_tokens = True
+
     rng = random.Random(4)
     known = token_store.Encoder(tokenizer_json(), 50)
     for k in range(300):
@@ -230,3 +231,39 @@ def test_main_text(spark):
     assert found[3] == f"T3\n{prose(3, 9)} & more\nend3"
     assert (found[30], found[31], found[32]) == ("", "", "A\nb")
     assert len(found) == 33 and os.environ["TOKENIZER_DIR"]
+
+
+def pages_of(spark, htmls, site="example.org"):
+    rows = [(k, f"https://{site}/{k}", html) for k, html in enumerate(htmls)]
+    return [r.text for r in site_style.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_names_around_an_article_do_not_cut_it(spark):
+    inner = "<article><header class='entry-header'><h1>{0}</h1></header><p>{1}</p><figure><img src='a>b'><figcaption>cap {0}</figcaption></figure></article>"
+    texts = [f"t{k}\n{prose(k, 9)}\ncap t{k}" for k in range(4)]
+    for around in ("<body class='has-sidebar'>{}</body>", "<body><form action='x'>{}</form></body>"):
+        assert pages_of(spark, [around.format("<nav>menu</nav>" + inner.format(f"t{k}", prose(k, 9)) + "<div class='comments'>me too</div>") for k in range(4)]) == texts
+
+
+def test_entropy_cuts_what_all_articles_repeat_and_keeps_varied_text_in_a_vague_place(spark):
+    pages = [f"<article><div class=box>Read our terms</div><p>{prose(k, 9)}</p></article>" for k in range(12)]
+    assert pages_of(spark, pages) == [prose(k, 9) for k in range(12)]
+    forms = ["<form><h2>Sign up</h2>" + "".join(f"<p>{prose(100 * k + i, 5)}</p>" for i in range(k + 1)) + "</form>" for k in range(12)]
+    assert pages_of(spark, forms) == ["\n".join(prose(100 * k + i, 5) for i in range(k + 1)) for k in range(12)]
+    assert pages_of(spark, [pages[0]] * 12) == [f"Read our terms\n{prose(0, 9)}"] * 12  # copies are one page and prove nothing
+
+
+@pytest.mark.parametrize("part", ["<a <a ", '<a "<a ', "<div>", "<p>x", "<ul><li>", "<!-- ", "<script>", "\u6c49"])
+def test_long_odd_markup_takes_little_time(part):
+    began = time.monotonic()
+    site_style.page_blocks(part * 100_000)
+    assert time.monotonic() - began < 20
+
+
+def test_long_texts_without_spaces_take_little_time():
+    restorer = toxicity.Restorer(np.ones(toxicity.CELLS, np.float32))
+    began = time.monotonic()
+    for text in ("\u6c49\u5b57" * 500_000, "\u6c49*" + "\u6c49" * 1_000_000, "ab1" * 300_000, "a b " * 250_000):
+        restorer.words(text)
+        toxicity.masked_marks(text, ["ab"])
+    assert time.monotonic() - began < 40
