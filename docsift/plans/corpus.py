@@ -72,6 +72,11 @@ class Corpus:
     Corpus.shared(spark, folder) returns one instance per session, folder and
     unchanged input files, so several jobs of one application reuse the
     materialized stages instead of rebuilding them.
+
+    before: a corpus that holds the effects of all requests up to `before.applied`.
+    Only later ones are then read and applied to it; `live` has all live documents,
+    while the stages before it (`coerced`, `statuses`, `committed_terms`) and
+    `removals` tell of the new requests alone.
     """
 
     @classmethod
@@ -83,10 +88,11 @@ class Corpus:
             _SHARED[key] = found
         return found
 
-    def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None, before: "Corpus | None" = None):
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = as_of
+        self.before = before
         checkpoint_dir(spark)
 
     # ---- inputs -------------------------------------------------------------
@@ -103,11 +109,15 @@ class Corpus:
     @cached_property
     def requests(self) -> DataFrame:
         """All distinct requests (batch_id, coll_name, received_at, delete_json)."""
-        return tables.requests(self.spark, self.base_dir, self.as_of)
+        return tables.requests(self.spark, self.base_dir, self.as_of, self.before.applied if self.before else None)
 
     @cached_property
     def rows(self) -> DataFrame:
-        return tables.request_rows(self.spark, self.base_dir)
+        rows = tables.request_rows(self.spark, self.base_dir)
+        if self.before:
+            # ids rise with send time, so this leaves out most rows of earlier requests in the scan
+            rows = rows.filter(F.col("batch_id") >= (self.requests.agg(F.min("batch_id")).first()[0] or 0))
+        return rows
 
     @cached_property
     def field_rows(self) -> list:
@@ -269,7 +279,7 @@ class Corpus:
         because every earlier request only depends on widths fixed before it.
         The loop runs at most once per declared point field.
         """
-        fixed_rows: list = []
+        fixed_rows: list = [tuple(r) for r in self.before.widths.collect()] if self.before else []
         max_rounds = sum(1 for r in self.field_rows if r["type"] in POINT_TYPES) + 1
         for _ in range(max_rounds):
             fixed = self.spark.createDataFrame(fixed_rows, self._FIXED_SCHEMA)
@@ -387,9 +397,11 @@ class Corpus:
         """
         cl = self._committed_delete_clauses
         points = self._points(self.committed_values, self.committed_terms)
-        doc_order = self.committed_docs.select(
-            "batch_id", "seq", F.col("received_at").alias("doc_received_at")
-        )
+        docs = self.committed_docs
+        if self.before:
+            points = points.unionByName(self.before.live_points)
+            docs = docs.unionByName(self.before.live.select(docs.columns))
+        doc_order = docs.select("batch_id", "seq", F.col("received_at").alias("doc_received_at"))
 
         def added_before(hits: DataFrame) -> DataFrame:
             h = hits.join(doc_order, ["batch_id", "seq"])
@@ -407,6 +419,12 @@ class Corpus:
             "coll_name",
         ).transform(materialize)
 
+    @cached_property
+    def live_points(self) -> DataFrame:
+        """Searchable points of all live documents."""
+        alive = self.live.select("batch_id", "seq")
+        return self._points(self.coerced, self.committed_terms).join(alive, ["batch_id", "seq"], "left_semi")
+
     @cached_property
     def code_of(self) -> DataFrame:
         """code text per document ('' when absent or null, first value of a list)."""
@@ -417,17 +435,12 @@ class Corpus:
     @cached_property
     def live(self) -> DataFrame:
         """Live documents: batch_id, seq, coll_name, code, ins_order, received_at."""
-        alive = self.committed_docs.join(self.removals.select("batch_id", "seq"), ["batch_id", "seq"], "left_anti")
+        docs = self.committed_docs.join(self.code_of, ["batch_id", "seq"], "left").withColumn("code", F.coalesce("code", F.lit("")))
+        if self.before:
+            docs = docs.unionByName(self.before.live.select(docs.columns))
+        alive = docs.join(self.removals.select("batch_id", "seq"), ["batch_id", "seq"], "left_anti")
         numbered = dense_number(alive, ["coll_name"], ["received_at", "batch_id", "seq"], "ins_order")
-        out = numbered.join(self.code_of, ["batch_id", "seq"], "left").select(
-            "batch_id",
-            "seq",
-            "coll_name",
-            F.coalesce("code", F.lit("")).alias("code"),
-            "ins_order",
-            "received_at",
-        )
-        return out.transform(materialize)
+        return numbered.select("batch_id", "seq", "coll_name", "code", "ins_order", "received_at").transform(materialize)
 
     @cached_property
     def live_values(self) -> DataFrame:

@@ -18,15 +18,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def requests(spark: SparkSession, base_dir: str, received_until=None) -> DataFrame:
+def requests(spark: SparkSession, base_dir: str, received_until=None, after: tuple[str, int] | None = None) -> DataFrame:
     """Mutation requests, one row per batch_id (redelivered copies are identical).
 
-    received_until: keep only requests received at or before this time; the
-    filter is applied before de-duplication so it reaches the Parquet scan.
+    received_until: keep only requests received at or before this time; after: only
+    those that come after this (received_at, batch_id). Both filters are applied
+    before de-duplication, so they reach the Parquet scan.
     """
     batches = read_table(spark, base_dir, "doc_batches", ["batch_id", "coll_name", "received_at", "delete_json"])
     if received_until is not None:
         batches = batches.filter(F.col("received_at") <= F.lit(str(received_until)).cast("timestamp_ntz"))
+    if after is not None:
+        at = F.lit(after[0]).cast("timestamp_ntz")
+        batches = batches.filter((F.col("received_at") >= at) & ((F.col("received_at") > at) | (F.col("batch_id") > after[1])))
     return batches.dropDuplicates(["batch_id"])
 
 
