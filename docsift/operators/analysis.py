@@ -7,7 +7,7 @@ batch_id, seq); the postings table is the inverted index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # BM25 parameters of the ranking function.
@@ -57,15 +57,19 @@ def field_stats(lengths: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def bm25_weights(post: DataFrame, lengths: DataFrame, terms: DataFrame, fstats: DataFrame) -> DataFrame:
-    """Per posting: w = idf * tf / (tf + k1 * (1 - b + b * dl / avgdl)).
+def bm25(tf: Column, dl: Column, df: Column, n_docs: Column, avgdl: Column) -> Column:
+    """idf * tf / (tf + k1 * (1 - b + b * dl / avgdl)) with idf = ln(1 + (N - df + 0.5) / (df + 0.5)).
 
-    idf = ln(1 + (N - df + 0.5) / (df + 0.5)) with N = documents having a token
-    in the field; dl is the exact token count.
+    N is the number of documents having a token in the field; dl is the exact token count.
     """
+    idf = F.log(1 + (n_docs - df + 0.5) / (df + 0.5))
+    return idf * tf / (tf + K1 * (1 - B + B * dl / avgdl))
+
+
+def bm25_weights(post: DataFrame, lengths: DataFrame, terms: DataFrame, fstats: DataFrame) -> DataFrame:
+    """The `bm25` weight w of every posting."""
     fs = F.broadcast(fstats.select("coll_name", "field", "n_docs", "avgdl"))
     p = post.join(terms.select("coll_name", "field", "term", "df"), ["coll_name", "field", "term"])
     p = p.join(lengths, ["coll_name", "field", "batch_id", "seq"]).join(fs, ["coll_name", "field"])
-    idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
-    return p.select("coll_name", "field", "term", "batch_id", "seq", "tf", (idf * F.col("tf") / norm).alias("w"))
+    weight = bm25(*map(F.col, ("tf", "dl", "df", "n_docs", "avgdl")))
+    return p.select("coll_name", "field", "term", "batch_id", "seq", "tf", weight.alias("w"))

@@ -210,7 +210,7 @@ def parsed_requests(corpus: Corpus, base_dir: str) -> DataFrame:
     for a non-text field, or a negative offset.
     """
     spark = corpus.spark
-    reqs = tables.read_table(spark, base_dir, "search_requests", ["req_id", "endpoint", "coll_name", "body", "params"])
+    reqs = tables.read_table(spark, base_dir, "search_requests", ["req_id", "endpoint", "coll_name", "body", "params", "requested_at"])
     reqs = reqs.filter(F.col("endpoint") == "index/search")
     names = F.broadcast(corpus.fields.select("coll_name").distinct().withColumn("_reg", F.lit(True)))
     reqs = reqs.join(names, "coll_name", "left")
@@ -244,6 +244,7 @@ def parsed_requests(corpus: Corpus, base_dir: str) -> DataFrame:
         F.col("offset").cast("int"),
         F.col("lim").cast("int"),
         F.coalesce("_n", F.lit(0)).cast("int").alias("n_clauses"),
+        "requested_at",
     )
 
 
