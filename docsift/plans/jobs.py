@@ -11,13 +11,16 @@ stopped job can simply be started again without applying anything twice.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.plans import store
 from docsift.plans.corpus import Corpus, _input_signature
-from docsift.plans.logs import log_terms, log_view
+from docsift.plans.logs import hits_per_day, log_terms, log_view
+from docsift.session import checkpoint_dir
+from docsift.sources import tables
 
 
 def _already_built(spark: SparkSession, out_dir: str, signature: str) -> str | None:
@@ -30,8 +33,6 @@ def _already_built(spark: SparkSession, out_dir: str, signature: str) -> str | N
 def _publish(
     spark: SparkSession, out_dir: str, frames: dict[str, DataFrame], signature: str, partitions: dict | None = None
 ) -> str:
-    import uuid
-
     version = f"v-{uuid.uuid4().hex[:12]}"
     base = f"{out_dir.rstrip('/')}/{version}"
     for name, df in frames.items():
@@ -111,6 +112,19 @@ def write_log_collection(spark: SparkSession, base_dir: str, out_dir: str, cutof
     return _publish(spark, out_dir, frames, signature, {"lines": ["day"], "postings": ["day"]})
 
 
+def drop_old_days(spark: SparkSession, out_dir: str, cutoff: str) -> None:
+    """Retention on the published log collection: from now on, no reader finds a day that sorts before `cutoff`.
+
+    Lines and postings of a day disappear together, in one rename, and nothing is
+    copied. An earlier cutoff than the last one changes nothing.
+    """
+    store.write_text(spark, f"{out_dir.rstrip('/')}/_FIRST_DAY", max(cutoff, _first_day(spark, out_dir)))
+
+
+def _first_day(spark: SparkSession, out_dir: str) -> str:
+    return store.read_text(spark, f"{out_dir.rstrip('/')}/_FIRST_DAY") or ""
+
+
 def read_log_collection(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Lines and terms of the published log collection, for `days_with_matches` and `page_hits`.
 
@@ -121,8 +135,9 @@ def read_log_collection(spark: SparkSession, out_dir: str) -> tuple[DataFrame, D
     if current is None:
         raise FileNotFoundError(f"no log collection has been published in {out_dir}")
     line = "host string, log_file string, number int, day string"
+    kept = F.col("day") >= _first_day(spark, out_dir)
     lines = spark.read.schema(f"{line}, line string, first_shipped_at timestamp_ntz, copies bigint").parquet(f"{current}/lines")
-    return lines, spark.read.schema(f"{line}, term string").parquet(f"{current}/postings")
+    return lines.where(kept), spark.read.schema(f"{line}, term string").parquet(f"{current}/postings").where(kept)
 
 
 def answer_search_requests(spark: SparkSession, base_dir: str, out_dir: str) -> str:
@@ -141,3 +156,13 @@ def answer_search_requests(spark: SparkSession, base_dir: str, out_dir: str) ->
         "requests": search.parsed_requests(c, base_dir).select("req_id", "coll_name", "status", "offset", "lim", "n_clauses"),
     }
     return _publish(spark, out_dir, frames, signature)
+
+
+def retained_log_hits(spark: SparkSession, base_dir: str, cutoff: str = "2026-11-01") -> DataFrame:
+    """Publish the log collection, drop its days before `cutoff`, and count per remaining day the lines that match each text users searched for."""
+    out = f"{checkpoint_dir(spark)}/logs-{uuid.uuid4().hex[:12]}"
+    write_log_collection(spark, base_dir, out)
+    drop_old_days(spark, out, cutoff)
+    asked = tables.read_table(spark, base_dir, "search_requests", ["endpoint", "params"]).where(F.col("endpoint").isin("logserver/list", "logserver/pages"))
+    lines, terms = read_log_collection(spark, out)
+    return hits_per_day(lines, asked.select("params.search"), terms)
