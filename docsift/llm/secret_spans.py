@@ -1,11 +1,10 @@
 """Find secrets in texts: by fixed patterns and by a conditional random field.
 
-The field tags the tokens around every digit of a text as the begin of a secret,
-its inside, or outside, from their shapes, their neighbours and how much of the
-whole text is digits. Tags are decoded together by the Viterbi algorithm. It
-learns from passages of the corpus: what the patterns find there, the same
-passages with other kinds of keys drawn in their place, and passages with
-numbers that are no secrets.
+The field tags every token of a text as the begin of a secret, its inside, or
+outside, from its shape, its neighbours and how much of the whole text is digits.
+Tags are decoded together by the Viterbi algorithm. It learns from passages of the
+corpus: what the patterns find there, passages without secrets, and the same
+passages with made-up ones put in.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import re
 import string
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,20 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsift.llm.text_arrays import BASE, code_points, mix, span_hashes, spans, white_space
+
 KINDS = ["assign", "access", "hex", "tagged"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ANNOUNCED = re.compile(r"""\w+["']?\x20*[:=]\x20*["']?\Z""")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
-TOKEN = re.compile(r"[A-Za-z0-9+/_-]+|[^\sA-Za-z0-9+/_-]")
+NEAR = (-4, -3, -2, -1, 1)
 AROUND = 60
-WEIGHTS = 1 << 14
+#: What passages for learning lie around: numbers, long tokens and capitals inside a word.
+NOTABLE = re.compile(r"\d\S*|\S{14,}|[a-z]+[A-Z]\S*")
+WEIGHTS = 1 << 16
 SAMPLE = 3000
 EPOCHS = 6
 RATE = 0.3
+TOGETHER = 32
+NEVER = -20.0
 SEED = 11
 
 Span = tuple[str, int, int]
@@ -58,12 +61,12 @@ def write_spans(spans: list[Span]) -> str:
 
 
 def passages(text: str) -> list[tuple[int, int]]:
-    """Stretches of a text around its digits, cut at white space; no other token can be a secret."""
-    found: list[list[int]] = []
-    for m in re.finditer(r"\d\S*", text):
+    """Stretches to learn from, cut at white space: the beginning of a text, and what lies around its notable tokens."""
+    found: list[list[int]] = [[0, min(len(text), 2 * AROUND)]] if text else []
+    for m in NOTABLE.finditer(text):
         start, end = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
-        if found and start <= found[-1][1]:
-            found[-1][1] = end
+        if start <= found[-1][1]:
+            found[-1][1] = max(end, found[-1][1])
         else:
             found.append([start, end])
     out = []
@@ -76,27 +79,47 @@ def passages(text: str) -> list[tuple[int, int]]:
     return out
 
 
-def shape(token: str) -> list[str]:
-    """What a token looks like: its length and kinds of characters, and how they mix."""
-    if len(token) == 1 and not token.isalnum():
-        return ["mark " + token]
-    kinds = "".join(k for k, on in (("a", re.search("[a-z]", token)), ("A", re.search("[A-Z]", token)), ("9", re.search(r"\d", token)), ("-", re.search("[+/_-]", token))) if on)
-    turns = len(re.findall(r"(?<=[A-Za-z])\d|(?<=\d)[A-Za-z]|(?<=[a-z])[A-Z]", token))
-    length = min(len(token) // 4, 8)
-    return [f"kinds {kinds}", f"long {length}", f"both {kinds} {length}", f"turns {min(turns, 6)}", f"hex {bool(re.fullmatch('[0-9a-f]+|[0-9A-F]+', token))} {length}"]
-
+def token_features(text: str, digits: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each token, and its rows of the weight table.
 
-def token_features(tokens: list[str], digits: float) -> list[np.ndarray]:
-    """Rows of the weight table for each token: its shape, its neighbours' words and marks, and the whole text's share of digits."""
-    said = [t.lower() if t.isalpha() and len(t) < 12 else "9" if len(t) > 1 else t for t in tokens]
-    whole = f"digits {min(4, int(digits * 50))}"
-    out = []
-    for i, token in enumerate(tokens):
-        near = [f"{k} {said[i + k]}" if 0 <= i + k < len(tokens) else f"{k} none" for k in (-4, -3, -2, -1, 1)]
-        own = shape(token)
-        names = ["any", whole, *own, *near, f"{own[0]} {near[2]} {near[3]}"]
-        out.append(np.unique([zlib.crc32(n.encode()) % WEIGHTS for n in names]))
-    return out
+    Tokens are runs of A-Z, a-z, 0-9 and + / _ -, and every other character that is no white
+    space. The rows stand for a token's kinds of characters, its length and how these mix,
+    for the words and marks near it, and for `digits`, the whole text's share of digits.
+    """
+    codes = code_points(text)
+    lower, upper, digit = (codes >= 97) & (codes <= 122), (codes >= 65) & (codes <= 90), (codes >= 48) & (codes <= 57)
+    sign = np.isin(codes, (43, 45, 47, 95))
+    word = lower | upper | digit | sign
+    starts, ends = spans(word)
+    marks = np.flatnonzero(~word & ~white_space()[codes])
+    starts, ends = np.concatenate([starts, marks]), np.concatenate([ends, marks + 1])
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    if not len(starts):
+        return starts, ends, np.empty((0, 0), np.int64)
+
+    def within(flags: np.ndarray, first: np.ndarray = starts) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(flags)])
+        return sums[ends] - sums[np.minimum(first, ends)]
+
+    letter = lower | upper
+    turn = np.zeros(len(codes), bool)
+    turn[1:] = letter[:-1] & digit[1:] | digit[:-1] & letter[1:] | lower[:-1] & upper[1:]
+    size = ends - starts
+    hashes = span_hashes(np.where(upper, codes + 32, codes), starts, ends)
+    is_mark = within(word) == 0
+    kinds = np.where(is_mark, 16 + codes[starts].astype(np.int64), (within(lower) > 0) + 2 * (within(upper) > 0) + 4 * (within(digit) > 0) + 8 * (within(sign) > 0)).astype(np.uint64)
+    length = np.minimum(size // 4, 8).astype(np.uint64)
+    low_hex, high_hex = within(digit | (codes >= 97) & (codes <= 102)) == size, within(digit | (codes >= 65) & (codes <= 70)) == size
+    plain = (within(letter) == size) & (size < 12) | (size == 1)
+    said = np.concatenate([np.zeros(4, np.uint64), np.where(plain, hashes, np.uint64(9)), np.zeros(1, np.uint64)])
+    near = [said[4 + k : 4 + k + len(starts)] for k in NEAR]
+    one = np.ones(len(starts), np.uint64)
+    own = [one, one * np.uint64(min(4, int(digits * 50))), kinds, length, kinds * np.uint64(9) + length]
+    own += [np.minimum(within(turn, starts + 1), 6).astype(np.uint64), (low_hex | high_hex) * np.uint64(9) + length, *near]
+    own.append(mix(mix(kinds + near[2]) + near[3]))
+    rows = np.stack([mix(value + np.uint64(k + 1) * np.uint64(BASE)) for k, value in enumerate(own)], 1)
+    return starts, ends, (rows >> np.uint64(20)).astype(np.int64) % WEIGHTS
 
 
 def _sum_out(scores: np.ndarray, axis: int) -> np.ndarray:
@@ -104,49 +127,76 @@ def _sum_out(scores: np.ndarray, axis: int) -> np.ndarray:
     return top + np.log(np.exp(scores - np.expand_dims(top, axis)).sum(axis))
 
 
-def fit_field(examples: list[tuple[list[np.ndarray], list[int]]]) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of features and of moves between tags, by stochastic gradient ascent on the likelihood of whole tag sequences."""
+def fit_field(examples: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of features and of moves between tags, by stochastic gradient ascent on the likelihood of whole tag sequences.
+
+    Examples are (rows, tags). A few of about the same length are learned from at a time.
+    """
     weights, moves = np.zeros((WEIGHTS, 3)), np.zeros((3, 3))
-    moves[OUTSIDE, INSIDE] = -20  # a secret has a begin
+    moves[OUTSIDE, INSIDE] = NEVER  # a secret has a begin
+    examples = sorted(examples, key=lambda e: len(e[1]))
+    groups = [examples[k : k + TOGETHER] for k in range(0, len(examples), TOGETHER)]
     random = np.random.default_rng(SEED)
     for epoch in range(EPOCHS):
         rate = RATE / (1 + epoch)
-        for k in random.permutation(len(examples)):
-            rows, tags = examples[k]
-            local = np.array([weights[r].sum(0) for r in rows])
+        for g in random.permutation(len(groups)):
+            group = groups[g]
+            n, longest = len(group), len(group[-1][1])
+            rows, tags, real = np.zeros((n, longest, group[0][0].shape[1]), np.int64), np.zeros((n, longest), np.int64), np.zeros((n, longest), bool)
+            for i, (r, t) in enumerate(group):
+                rows[i, : len(t)], tags[i, : len(t)], real[i, : len(t)] = r, t, True
+            local = np.where(real[:, :, None], weights[rows].sum(2), [0, NEVER, NEVER])
+            local[:, 0, INSIDE] += NEVER
             ahead, back = local.copy(), np.zeros_like(local)
-            ahead[0, INSIDE] -= 20
-            for i in range(1, len(rows)):
-                ahead[i] += _sum_out(ahead[i - 1][:, None] + moves, 0)
-            for i in range(len(rows) - 2, -1, -1):
-                back[i] = _sum_out(moves + (local[i + 1] + back[i + 1])[None, :], 1)
-            total = _sum_out(ahead[-1], 0)
-            wrong = -np.exp(ahead + back - total)
-            wrong[np.arange(len(tags)), tags] += 1
-            for i in range(1, len(rows)):
-                moves -= rate * np.exp(ahead[i - 1][:, None] + moves + (local[i] + back[i])[None, :] - total)
-                moves[tags[i - 1], tags[i]] += rate
-            moves[OUTSIDE, INSIDE] = -20
-            for i in np.flatnonzero(np.abs(wrong).max(1) > 1e-3):
-                weights[rows[i]] += rate * wrong[i]
+            for i in range(1, longest):
+                ahead[:, i] += _sum_out(ahead[:, i - 1, :, None] + moves, 1)
+            for i in range(longest - 2, -1, -1):
+                back[:, i] = _sum_out(moves + (local[:, i + 1] + back[:, i + 1])[:, None, :], 2)
+            total = _sum_out(ahead[:, -1], 1)[:, None, None]
+            wrong = np.eye(3)[tags] - np.exp(ahead + back - total)
+            wrong[~real] = 0
+            pairs = np.exp(ahead[:, :-1, :, None] + moves + (local + back)[:, 1:, None, :] - total[..., None])
+            pairs[np.arange(n)[:, None], np.arange(longest - 1), tags[:, :-1], tags[:, 1:]] -= 1
+            moves -= rate / TOGETHER * pairs[real[:, 1:]].sum(0)
+            moves[OUTSIDE, INSIDE] = NEVER
+            some = np.abs(wrong).max(2) > 1e-3
+            np.add.at(weights, rows[some], rate * wrong[some][:, None, :])
     return weights, moves
 
 
-def decode(rows: list[np.ndarray], weights: np.ndarray, moves: np.ndarray) -> list[int]:
-    """The likeliest sequence of tags."""
-    best = weights[rows[0]].sum(0)
-    best[INSIDE] -= 20
+def decode(local: np.ndarray, moves: np.ndarray) -> list[int]:
+    """The likeliest sequence of tags, given each token's score for every tag."""
+    best = local[0] + [0, 0, NEVER]
     came = []
-    for r in rows[1:]:
+    for own in local[1:]:
         ways = best[:, None] + moves
         came.append(ways.argmax(0))
-        best = ways.max(0) + weights[r].sum(0)
+        best = ways.max(0) + own
     tags = [int(best.argmax())]
     for c in reversed(came):
         tags.append(int(c[tags[-1]]))
     return tags[::-1]
 
 
+def possible_secrets(local: np.ndarray, moves: np.ndarray) -> list[tuple[int, int]]:
+    """Runs of tokens outside of which the likeliest tags are all `OUTSIDE`, for sure.
+
+    A secret only pays if its tokens gain more than they would outside. So a token
+    matters if the best run that it is part of has a gain, with the best moves assumed.
+    """
+    rest = moves[OUTSIDE, OUTSIDE]
+    stay = moves[1:, 1:].max() - rest
+    gain = local[:, 1:].max(1) - local[:, OUTSIDE] + stay
+    slack = max(0.0, moves[OUTSIDE, BEGIN] - rest) + max(0.0, moves[1:, OUTSIDE].max() - rest) - stay
+
+    def best_end(g: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(g)
+        return sums - np.minimum.accumulate(np.concatenate([[0.0], sums[:-1]]))
+
+    runs = spans(best_end(gain) + best_end(gain[::-1])[::-1] - gain + slack > -1e-6)
+    return list(zip(*(r.tolist() for r in runs), strict=True))
+
+
 def _digits(text: str) -> float:
     return len(re.findall("[0-9]", text)) / max(1, len(text))
 
@@ -165,9 +215,18 @@ def _training_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "passage", "digits", "spans"])
 
 
-def _draw_key(random: np.random.Generator) -> str:
-    letters = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/_-"]
-    return "".join(random.choice(list(letters[random.integers(4)]), random.integers(20, 48)))
+def _draw_secret(random: np.random.Generator) -> tuple[str, str, str]:
+    """A made-up key with what stands before and after it: characters drawn at random or, where a name announces it, sometimes words run together."""
+    alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/_-", string.ascii_letters]
+    quote = ("", '"', "'")[random.integers(3)]
+    name = (*NAMES, "pwd", "pass", "key", "login")[random.integers(len(NAMES) + 4)]
+    before = (" ", f"{name}: {quote}", f"{name}={quote}", f"{name} = {quote}", f"{name} is ")[random.integers(5)]
+    k = random.integers(len(alphabets) + 2 * (before != " "))
+    if k >= len(alphabets):
+        key = "".join("".join(random.choice(list(string.ascii_lowercase), random.integers(4, 9))).capitalize() for _ in range(random.integers(3, 6)))
+    else:
+        key = "".join(random.choice(list(alphabets[k]), random.integers(16, 48)))
+    return before, key, quote if quote in before else ""
 
 
 def learn_field(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np.ndarray]:
@@ -178,35 +237,37 @@ def learn_field(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np.n
     for some in ("size(spans) > 0", "size(spans) = 0"):
         for r in ranked.where(some).orderBy("order", "doc_id").limit(sample).collect():
             cases = [(r.passage, list(zip(r.spans[::2], r.spans[1::2], strict=True)))]
-            if len(r.spans) == 2:
-                start, end = r.spans
-                head = r.passage[:start]
-                for before in (head, ANNOUNCED.sub("", head)):  # keys may stand without a name as well
-                    key = _draw_key(random)
-                    cases.append((before + key + r.passage[end:], [(len(before), len(before) + len(key))]))
+            places = [m.end() for m in re.finditer(r"\s", r.passage)]
+            if not r.spans and places:  # the same passage with a secret in it
+                at = places[random.integers(len(places))]
+                before, key, after = _draw_secret(random)
+                cases.append((f"{r.passage[:at]}{before}{key}{after} {r.passage[at:]}", [(at + len(before), at + len(before) + len(key))]))
             for text, spans in cases:
-                found = list(TOKEN.finditer(text))
-                tags = [OUTSIDE] * len(found)
+                starts, ends, features = token_features(text, r.digits)
+                tags = np.zeros(len(starts), np.int64)
                 for a, b in spans:
-                    own = [i for i, m in enumerate(found) if a <= m.start() and m.end() <= b]
-                    for i in own:
-                        tags[i] = BEGIN if i == own[0] else INSIDE
-                if found:
-                    examples.append((token_features([m[0] for m in found], r.digits), tags))
+                    own = np.flatnonzero((starts >= a) & (ends <= b))
+                    tags[own] = INSIDE
+                    tags[own[:1]] = BEGIN
+                if len(starts):
+                    examples.append((features, tags))
     return fit_field(examples)
 
 
 def tagged_spans(text: str, weights: np.ndarray, moves: np.ndarray) -> list[Span]:
-    """Secrets that the field finds in a text."""
+    """Secrets that the field finds among all tokens of a text."""
     found: list[Span] = []
-    share = _digits(text)
-    for start, end in passages(text):
-        tokens = list(TOKEN.finditer(text, start, end))
-        for m, tag in zip(tokens, decode(token_features([m[0] for m in tokens], share), weights, moves), strict=True):
-            if tag == BEGIN:
-                found.append(("tagged", *m.span()))
+    starts, ends, features = token_features(text, _digits(text))
+    if not len(starts):
+        return found
+    local = sum(weights[column] for column in features.T)
+    for first, last in possible_secrets(local, moves):
+        first, last = max(0, first - 1), min(len(starts), last + 1)
+        for i, tag in enumerate(decode(local[first:last], moves), first):
+            if tag == BEGIN or tag == INSIDE and not found:
+                found.append(("tagged", int(starts[i]), int(ends[i])))
             elif tag == INSIDE:
-                found[-1] = ("tagged", found[-1][1], m.end())
+                found[-1] = ("tagged", found[-1][1], int(ends[i]))
     return found
 
 

@@ -42,6 +42,12 @@ def blanks() -> np.ndarray:
     return table
 
 
+@lru_cache(1)
+def white_space() -> np.ndarray:
+    """For every code point, whether it is white space of any script."""
+    return np.fromiter((chr(c).isspace() for c in range(0x110000)), bool, 0x110000)
+
+
 def spans(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends (exclusive) of the runs of true values."""
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
