@@ -116,9 +116,11 @@ def derive_sort_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_projection(c: Corpus, coll_name: str, docs: DataFrame | None = None) -> DataFrame:
     """Live documents of one collection shaped for output, one column per declared field.
 
-    Unstored fields are null. A stored field is null without values, its single
-    (first) value otherwise; text values are trimmed, dates keep the original
-    text, binary keeps the base64 text. `<field>__all` columns keep all values.
+    Unstored fields are null. A string, text or store field that is missing or null
+    holds ''; an empty list, and any other field without a value, gives null. Each
+    column has the first value, numbers typed, dates and base64 as they were sent;
+    `<field>__all` has all values as texts. A text or date that is a field's only
+    value is trimmed of all characters up to U+0020.
 
     docs: only these (batch_id, seq).
     """
@@ -126,26 +128,16 @@ def stored_projection(c: Corpus, coll_name: str, docs: DataFrame | None = None)
     v = c.collection_values(coll_name)
     if docs is not None:
         v = v.join(docs, ["batch_id", "seq"], "left_semi")
+    texts = F.when(F.col("type").isin("string", "text", "store"), F.coalesce("values", F.array(F.lit("")))).otherwise(F.col("vals"))
+    trimmed = F.transform(texts, lambda x: F.regexp_replace(x, r"^[\x00-\x20]+|[\x00-\x20]+$", ""))
+    v = v.withColumn("texts", F.when((F.size(texts) == 1) & (F.col("type") != "binary"), trimmed).when(F.size(texts) > 0, texts))
+    numbers = {"int": ("long_values", "int"), "long": ("long_values", "long"), "float": ("double_values", "float"), "double": ("double_values", "double")}
     aggs = []
     for name, ftype, _sort, stored in fields:
-        pick = F.col("field") == name
-        if not stored:
-            value = F.lit(None)
-        elif ftype == "int":
-            value = F.get("long_values", 0).cast("int")
-        elif ftype == "long":
-            value = F.get("long_values", 0)
-        elif ftype == "float":
-            value = F.get("double_values", 0).cast("float")
-        elif ftype == "double":
-            value = F.get("double_values", 0)
-        elif ftype in ("date", "binary"):
-            value = F.get("vals", 0)
-        else:
-            value = F.regexp_replace(F.get("vals", 0), r"^\s+|\s+$", "")
-        all_values = F.when(F.size("vals") > 0, F.col("vals")) if stored else F.lit(None).cast("array<string>")
-        aggs.append(F.max(F.when(pick, value)).alias(name))
-        aggs.append(F.max(F.when(pick, all_values)).alias(f"{name}__all"))
+        pick = (F.col("field") == name) & F.lit(bool(stored))
+        values, kind = numbers.get(ftype, ("texts", "string"))
+        aggs.append(F.max(F.when(pick, F.get(values, 0))).cast(kind).alias(name))
+        aggs.append(F.max(F.when(pick, F.col("texts"))).alias(f"{name}__all"))
     return v.groupBy("batch_id", "seq", "ins_order").agg(*aggs)
 
 

@@ -1,55 +1,67 @@
-"""Day walk-back and page histograms on small log views."""
+"""Day lists, page histograms and reports of made-up logs."""
 
 import pytest
 
-from docsift.plans.logs import days_with_matches, page_hits
+from docsift.plans.log_reports import message_patterns, time_report, traced_answers
+from docsift.plans.logs import days_with_matches, hits_per_day, page_hits
 
 VIEW = "host string, log_file string, number int, day string, line string"
 
 
-def pages_of(spark, numbers_and_lines, page_size, search="hit"):
-    # made-up log lines for the test: 'hit' marks a matching line
-    rows = [("h", "all.logs.2025-03-08", n, "2025-03-08", line) for n, line in numbers_and_lines]
-    view = spark.createDataFrame(rows, VIEW)
-    q = spark.createDataFrame([(0, "2025-03-08", search, page_size)], "sid long, day string, search string, page_size int")
-    return sorted((r["page"], r["hits"]) for r in page_hits(view, q).collect())
-
-
-def test_pages_run_until_first_gap(spark):
-    lines = [(n, "x") for n in range(0, 10)] + [(n, "x") for n in range(10, 20)] + [(20, "hit"), (21, "hit"), (22, "hit")]
-    assert pages_of(spark, lines, 10) == [(3, 3)]
-
-
-def test_pages_cap(spark):
-    lines = [(n, "hit") for n in range(0, 12)] + [(n, "x") for n in range(20, 25)]
-    assert pages_of(spark, lines, 20) == [(1, 10)]
-
-
-def test_pages_gap_ends_scan(spark):
-    lines = [(1, "x"), (30, "hit"), (40, "hit"), (41, "hit"), (60, "hit")] + [(n, "hit") for n in range(61, 65)]
-    assert pages_of(spark, lines, 10) == [(4, 1), (5, 2)]
-
-
-def test_pages_without_match(spark):
-    assert pages_of(spark, [(1, "x"), (11, "x")], 10) == []
-
-
-@pytest.fixture(scope="module")
-def two_days(spark):
-    rows = [
-        ("h", "all.logs.2025-03-08", 1, "2025-03-08", "ferry 08:15:42.307 INFO CargoDesk:88 cargo: {voucherCode=7300112233445566778}"),
-        ("h", "all.logs.2025-03-09", 2, "2025-03-09", 'ferry 09:01:13.050 INFO CargoDesk:91 sent(12): {"state":"berth is taken"}'),
+def view_of(spark, lines):
+    """Lines given as (day, number, text) of one host."""
+    return spark.createDataFrame([("n1", f"all.logs.{day}", number, day, text) for day, number, text in lines], VIEW)
+
+
+@pytest.mark.parametrize(
+    ("hits", "others", "pages"),
+    [
+        ([25, 26], range(24), [(3, 2)]),  # pages without a match before the first one are passed over
+        (range(10, 20), range(9), [(2, 10)]),
+        ([5, 15, 35], [], [(1, 1), (2, 1)]),  # page 3 is empty, so page 4 is not reached
+        ([35, 55], [45], [(4, 1), (6, 1)]),  # page 5 has lines, so the scan goes on
+        ([], [1, 2], []),
+    ],
+)
+def test_pages(spark, hits, others, pages):
+    view = view_of(spark, [("2026-05-04", n, "valve open") for n in hits] + [("2026-05-04", n, "valve shut") for n in others])
+    asked = spark.createDataFrame([(0, "2026-05-04", "OPEN", 10)], "sid long, day string, search string, page_size int")
+    assert sorted((r["page"], r["hits"]) for r in page_hits(view, asked).collect()) == pages
+
+
+def test_no_more_than_ten_hits_of_a_page_are_reported(spark):
+    asked = spark.createDataFrame([(0, "2026-05-04", "open", 50)], "sid long, day string, search string, page_size int")
+    assert [r["hits"] for r in page_hits(view_of(spark, [("2026-05-04", n, "open") for n in range(30)]), asked).collect()] == [10]
+
+
+def test_days_end_at_the_first_day_without_lines(spark):
+    view = view_of(spark, [("2026-05-01", 1, "red"), ("2026-05-03", 1, "red"), ("2026-05-04", 1, "blue"), ("2026-05-05", 1, "red")])
+    cases = [("red", "2026-05-05"), ("red", "2026-05-04"), ("blue", "2026-05-03"), ("red", "2026-05-02"), ("--", "2026-05-05")]
+    asked = spark.createDataFrame([(k, *c) for k, c in enumerate(cases)], "sid long, search string, start string")
+    found = sorted((r["sid"], r["pos"], r["day"]) for r in days_with_matches(view, asked).collect())
+    assert found == [(0, 1, "2026-05-05"), (0, 2, "2026-05-03"), (1, 1, "2026-05-03")]
+
+
+def test_hits_per_day_match_equal_sets_of_tokens_once(spark):
+    view = view_of(spark, [("2026-05-01", 1, "pump A on"), ("2026-05-01", 2, "pump b"), ("2026-05-03", 1, "on a pump on")])
+    asked = spark.createDataFrame([("a PUMP",), ("pump a a",), ("pump",), (" ",), (None,), ("gone",)], "search string")
+    found = sorted(map(tuple, hits_per_day(view, asked).collect()))
+    assert found == [(s, d, n) for s, n in (("a PUMP", 1), ("pump", 2), ("pump a a", 1)) for d, n in (("2026-05-01", n), ("2026-05-03", 1))]
+
+
+def test_reports(spark):
+    """Two threads take turns; the last answer has no request of its own."""
+    lines = [
+        (1, "dock 07:00:00.001 INFO [w1] Gate:1 GET /berths/12 now"),
+        (2, "dock 07:00:00.002 INFO [w2] Gate:1 POST /cranes"),
+        (3, 'dock 07:00:00.003 INFO [w1] Gate:2 res(40): {"error":"full"}'),
+        (4, "dock 07:00:00.004 ERROR [w2] Gate:2 res(7): {}\nres(9): stack"),
+        (5, "dock 07:00:00.005 INFO [w1] Gate:2 res(99999999999999999999): {}"),
+        (6, "dock 07:00:00.006 INFO [w1] Gate:2 res(5): {}"),
     ]
-    return spark.createDataFrame(rows, VIEW)
-
-
-def days(spark, view, search, start):
-    q = spark.createDataFrame([(0, search, start)], "sid long, search string, start string")
-    return [r["day"] for r in days_with_matches(view, q).orderBy("pos").collect()]
-
-
-def test_days_walk_back(spark, two_days):
-    assert days(spark, two_days, "voucherCode", "2025-03-09") == ["2025-03-08"]
-    assert days(spark, two_days, "voucherCode", "2025-03-10") == []
-    assert days(spark, two_days, "ferry", "2025-03-09") == ["2025-03-09", "2025-03-08"]
-    assert days(spark, two_days, ":=-", "2025-03-09") == []
+    view = view_of(spark, [("2026-05-04", *line) for line in lines])
+    traced = [(r["number"], r["request_number"], r["path"], r["took_us"], r["failed"]) for r in traced_answers(view).orderBy("number").collect()]
+    assert traced == [(3, 1, "/berths/12", 40, True), (4, 2, "/cranes", 7, False), (6, None, None, 5, False)]
+    assert [tuple(r) for r in time_report(view).collect()] == [("2026-05-04", "dock", 3, 1, 7, 40, 40)]
+    patterns = {r["pattern"]: (r["lines"], r["errors"]) for r in message_patterns(view).collect()}
+    assert patterns == {"GET /berths/# now": (1, 0), "POST /cranes": (1, 0), 'res(#): {"error":"full"}': (1, 0), "res(#): {}": (3, 1)}

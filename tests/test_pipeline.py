@@ -1,142 +1,90 @@
+"""The rules of requests and searches, one case each, on a made-up library's books."""
+
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import write_tables
 from docsift.plans.corpus import Corpus
 from docsift.plans.search import search
 
-# The nine field types, declared as in a typical collection definition.
-FIELDS = [
-    ("string", "string", None, None),
-    ("text", "text", None, None),
-    ("store", "store", None, None),
-    ("int", "int", None, None),
-    ("long", "long", None, None),
-    ("float", "float", None, None),
-    ("double", "double", None, None),
-    ("date", "date", None, "yes"),
-    ("binary", "binary", None, "yes"),
+BOOKS = [("isbn", "string"), ("title", "text"), ("shelf", "store"), ("pages", "int"), ("copies", "long"), ("rating", "float"), ("price", "double"), ("loans", "date"), ("cover", "binary")]
+FIRST = {"isbn": "b1", "title": "Tides of salt", "pages": 310, "price": 8.25, "loans": ["2026-03-01", "2026-04-01"], "cover": "AAEC"}
+#: (what it shows, collection, delete, documents, status, reason)
+REQUESTS = [
+    ("first values fix how many a field has", "books", None, [FIRST, {"isbn": ["b2", "b3"], "copies": [], "rating": " "}], "committed", None),
+    ("letters in an int", "books", None, [{"pages": "12x"}], "rejected", "bad_value"),
+    ("a fraction in an int", "books", None, [{"pages": 12.0}], "rejected", "bad_value"),
+    ("a long beyond 64 bits", "books", None, [{"copies": 9223372036854775808}], "rejected", "bad_value"),
+    ("a gap in a list of numbers", "books", None, [{"pages": [7, None]}], "rejected", "bad_value"),
+    ("a day that does not exist", "books", None, [{"loans": ["2026-02-30", "2026-03-01"]}], "rejected", "bad_value"),
+    ("one bad document rejects all", "books", None, [{"isbn": "b4"}, {"rating": "good"}], "rejected", "bad_value"),
+    ("one loan where two are fixed", "books", None, [{"loans": "2026-05-01"}], "rejected", "dimension"),
+    ("a cover of another length", "books", None, [{"cover": "AA=="}], "rejected", "dimension"),
+    ("two loans in other shapes", "books", None, [{"isbn": "b5", "pages": 90, "loans": ["20260601", "2026/06/09"]}], "committed", None),
+    ("a delete that is no object", "books", "b1", [{"isbn": "b6"}], "rejected", "bad_delete"),
+    ("an int written with a fraction in a delete", "books", {"pages": 90.0}, [], "rejected", "bad_delete"),
+    ("no such collection", "Books", None, [{"isbn": "b7"}], "ignored", "unknown_collection"),
+    ("neither delete nor documents", "books", None, [], "ignored", "nothing_to_do"),
 ]
-# made-up documents: blank scalars, empty lists, and absent keys
-ROW1 = {"binary": "aGFyYm91cg==", "int": "1", "long": "70", "string": "1", "text": "", "date": "", "double": ""}
-ROW2 = {"date": ["2025-03-08", "2025-03-09"], "string": ["2", "3"], "int": [], "float": [], "binary": [], "store": []}
-ROW3 = {"string": "4", "int": "2"}
-
-
-@pytest.fixture(scope="module")
-def fields_corpus(spark):
-    batches = [
-        (1, "fields", "2026-01-02 00:00:00", None),
-        (2, "fields", "2026-01-02 01:00:00", None),  # bad int
-        (3, "fields", "2026-01-02 02:00:00", None),  # fraction in an int
-        (4, "fields", "2026-01-02 03:00:00", None),  # blank element in an int list
-        (5, "fields", "2026-01-02 04:00:00", None),  # unparseable date
-        (6, "fields", "2026-01-02 05:00:00", None),  # date list of another length
-        (7, "fields", "2026-01-02 06:00:00", None),  # valid, one more row
-        (8, "nosuch", "2026-01-02 07:00:00", None),
-        (9, "fields", "2026-01-02 08:00:00", None),  # nothing to do
-        (10, "fields", "2026-01-02 09:00:00", "not json"),
-    ]
-    rows = [
-        (1, 0, ROW1), (1, 1, ROW2), (1, 2, ROW3),
-        (2, 0, {"string": "x", "int": "x"}),
-        (3, 0, {"string": "x", "int": "1.0"}),
-        (4, 0, {"string": "x", "int": ["1", ""]}),
-        (5, 0, {"string": "x", "date": "bad"}),
-        (6, 0, {"string": "x", "date": ["2025-03-08"]}),
-        (7, 0, {"string": "5", "int": "9", "date": ["20210101", "2021/01/02"]}),
-        (8, 0, {"string": "x"}),
-        (10, 0, {"string": "y"}),
-    ]
-    folder = write_tables(spark, [(1, "fields", FIELDS)], batches, rows)
-    return Corpus(spark, folder)
-
 
-def test_statuses(fields_corpus):
-    st = {r["batch_id"]: (r["status"], r["reason"]) for r in fields_corpus.statuses.collect()}
-    assert st[1] == ("committed", None)
-    for b in (2, 3, 4, 5):
-        assert st[b] == ("rejected", "bad_value"), b
-    assert st[6] == ("rejected", "dimension")
-    assert st[7] == ("committed", None)
-    assert st[8] == ("ignored", "unknown_collection")
-    assert st[9] == ("ignored", "nothing_to_do")
-    assert st[10] == ("rejected", "bad_delete")
 
+def tables_of(spark, fields, requests):
+    """Tables with one request a minute, numbered from 1."""
+    batches = [(k, coll, f"2026-07-01 08:{k:02}:00", delete) for k, (coll, delete, _) in enumerate(requests, 1)]
+    rows = [(k, seq, doc) for k, (_, _, docs) in enumerate(requests, 1) for seq, doc in enumerate(docs)]
+    return write_tables(spark, [(1, "books", [(*f, None, None) for f in fields])], batches, rows)
 
-def test_widths(fields_corpus):
-    w = {r["field"]: r["fix_n"] for r in fields_corpus.widths.collect()}
-    assert w["date"] == 2 and w["int"] == 1 and w["binary"] == 1
 
-
-def seqs(df):
-    return sorted((r["batch_id"], r["seq"]) for r in df.collect())
-
-
-def test_typed_queries(fields_corpus):
-    c = fields_corpus
-    def q(body):
-        return seqs(search(c, "fields", body, 0, None))
-
-    assert q({"int": "[1,2]"}) == [(1, 0), (1, 2)]
-    assert q({"int": "(1,2)"}) == [(1, 0), (1, 2)]
-    assert q({"string": "3"}) == [(1, 1)]
-    assert q({"string": "[1,3}"}) == [(1, 0), (1, 1)]
-    assert q({"string": "{1,3}"}) == [(1, 1)]
-    assert q({"nosuch": "1"}) == [] and q({}) == [] and q({"text": ":=-"}) == []
-    assert q({"int": "1", "text": ":=-"}) == [(1, 0)]
-
-
-def test_query_errors(fields_corpus):
-    for body in ({"store": "x"}, {"binary": "x"}, {"date": "2025-03-08"}, {"int": "x"}, {"string": "a,b"}):
-        with pytest.raises(ValueError):
-            search(fields_corpus, "fields", body)
+def found(corpus, query, offset=0, limit=None):
+    return [(r["batch_id"], r["seq"]) for r in search(corpus, "books", query, offset, limit).orderBy("rank").collect()]
 
 
 @pytest.fixture(scope="module")
-def test_corpus(spark):
-    fields = [("code", "string", None, None), ("name", "text", None, "yes")]
-    row = {"code": "370299", "name": "海东省云川市青石县"}
-    batches = [
-        (1, "test", "2026-01-02 00:00:00", None),
-        (2, "test", "2026-01-02 01:00:00", {"code": "370299"}),
-        (3, "test", "2026-01-02 02:00:00", None),
-        (4, "test", "2026-01-02 03:00:00", {"code": "370299"}),
-        (5, "test", "2026-01-02 04:00:00", None),
-        (6, "test", "2026-01-02 05:00:00", [{"name": "QingShi"}, {"name": "Qing"}]),
-        (7, "test", "2026-01-02 06:00:00", {"name": "qingshi"}),
-    ]
-    rows = [
-        (1, 0, row),
-        (3, 0, row),
-        (4, 0, {"code": "370299", "name": "海东省青石县"}),
-        (5, 0, {"code": "900001", "name": "QingShi town"}),
+def books(spark):
+    return Corpus(spark, tables_of(spark, BOOKS, [r[1:4] for r in REQUESTS]))
+
+
+def test_every_request_commits_or_is_rejected_whole(books):
+    statuses = {r["batch_id"]: (r["status"], r["reason"]) for r in books.statuses.collect()}
+    assert {what: statuses[k] for k, (what, *_) in enumerate(REQUESTS, 1)} == {what: (status, reason) for what, _, _, _, status, reason in REQUESTS}
+    assert {r["field"]: (r["fix_n"], r["fix_bw"]) for r in books.widths.collect()} == {"pages": (1, 0), "price": (1, 0), "loans": (2, 0), "cover": (1, 3)}
+
+
+@pytest.mark.parametrize(
+    ("query", "hits"),
+    [
+        ({"isbn": "b3"}, [(1, 1)]),
+        ({"isbn": "[b1,b3}"}, [(1, 0), (1, 1)]),
+        ({"isbn": "(b1,b3)"}, [(1, 1)]),
+        ({"pages": "{90,310}"}, [(1, 0), (10, 0)]),
+        ({"title": "SALT tides"}, [(1, 0)]),
+        ({"title": "salt water"}, []),
+        ({"price": "8.25", "title": "?!", "author": "x"}, [(1, 0)]),
+        ({"title": "?!"}, []),
+        ({"author": "x"}, []),
+    ],
+)
+def test_queries(books, query, hits):
+    assert found(books, query) == hits
+
+
+@pytest.mark.parametrize("query", [{"shelf": "a"}, {"cover": "AAEC"}, {"loans": "2026-03-01"}, {"pages": "many"}, {"isbn": "b1,b3"}])
+def test_queries_that_cannot_be_answered(books, query):
+    with pytest.raises(ValueError):
+        search(books, "books", query)
+
+
+def test_deletes_and_updates(spark):
+    """Deletes see documents of earlier requests alone, compare text with single lower-case tokens, and numbers as they are written."""
+    requests = [
+        ("books", None, [{"isbn": 1e22, "title": "Harbour"}, {"isbn": "k", "title": "Lantern"}]),
+        ("books", {"isbn": 10**22}, []),
+        ("books", {"isbn": 1e22}, [{"isbn": 1e22, "title": "Harbour, revised"}]),
+        ("books", [{"title": "Lantern"}, {"isbn": "none"}], []),
+        ("books", [{"title": "lantern"}, {"isbn": "none"}], []),
+        ("books", {}, []),
     ]
-    folder = write_tables(spark, [(1, "test", fields)], batches, rows)
-    return Corpus(spark, folder)
-
-
-def test_delete_then_update(test_corpus):
-    live = {(r["batch_id"], r["seq"]): r for r in test_corpus.live.collect()}
-    assert set(live) == {(4, 0)}
-    eff = {r["batch_id"]: (r["n_deleted"], r["n_added"], r["live_after"]) for r in test_corpus.request_effects.collect()}
-    assert eff[1] == (0, 1, 1) and eff[2] == (1, 0, 0) and eff[3] == (0, 1, 1) and eff[4] == (1, 1, 1)
-    # raw text terms are not lower-cased: the mixed-case delete keeps the row, the lower-case one removes it
-    assert eff[5] == (0, 1, 2) and eff[6] == (0, 0, 2) and eff[7] == (1, 0, 1)
-    assert [(r["qid"], r["batch_id"]) for r in test_corpus.self_matches.collect()] == [(4, 4)]
-
-
-def test_search_examples(spark):
-    fields = [("code", "string", None, None), ("name", "text", None, "yes")]
-    folder = write_tables(spark, [(1, "test", fields)], [(1, "test", "2026-01-02 00:00:00", None)], [(1, 0, {"code": "370299", "name": "海东省云川市青石县"})])
-    c = Corpus(spark, folder)
-    assert seqs(search(c, "test", {"code": "370299"})) == [(1, 0)]
-    assert seqs(search(c, "test", {"code": "370299"}, 1, 1)) == []
-    assert seqs(search(c, "test", {"name": "青石"})) == [(1, 0)]
-    assert seqs(search(c, "test", {"name": "北京"})) == []
-    assert c.live.select("ins_order").first()[0] == 1
-
-
-def test_ins_order_dense(test_corpus):
-    assert [r["ins_order"] for r in test_corpus.live.orderBy("ins_order").collect()] == [1]
-    assert test_corpus.live.agg(F.max("ins_order")).first()[0] == test_corpus.live.count()
+    corpus = Corpus(spark, tables_of(spark, BOOKS[:2], requests))
+    effects = {r["batch_id"]: (r["n_deleted"], r["n_added"], r["live_after"]) for r in corpus.request_effects.collect()}
+    assert effects == {1: (0, 2, 2), 2: (0, 0, 2), 3: (1, 1, 2), 4: (0, 0, 2), 5: (1, 0, 1), 6: (0, 0, 1)}
+    assert [(r["batch_id"], r["seq"], r["code"], r["ins_order"]) for r in corpus.live.collect()] == [(3, 0, "", 1)]
+    assert [(r["qid"], r["batch_id"]) for r in corpus.self_matches.collect()] == [(3, 3)]

@@ -1,33 +1,25 @@
+import pytest
 from pyspark.sql import functions as F
 
 from docsift.functions.text import tokenize
 
 
-def toks(spark, text):
-    return spark.range(1).select(tokenize(F.lit(text)).alias("t")).first()["t"]
-
-
-def test_word_rules(spark):
-    assert toks(spark, "CargoDesk:88 a.b:c 1,000.5 don't 临江") == ["cargodesk", "88", "a.b:c", "1,000.5", "don't", "临", "江"]
-    assert toks(spark, "voucherCode=7300112233445566778") == ["vouchercode", "7300112233445566778"]
-    assert toks(spark, "{a.b:c=1,000.5}") == ["a.b:c", "1,000.5"]
-    assert toks(spark, "don't a.1 1.a a_b Ünïcode x") == ["don't", "a", "1", "1", "a", "a_b", "ünïcode", "x"]
-
-
-def test_log_line(spark):
-    line = "ferry 08:15:42.307 INFO  [pool-3 job-7] CargoDesk:88 cargo:"
-    assert toks(spark, line) == ["ferry", "08", "15", "42.307", "info", "pool", "3", "job", "7", "cargodesk", "88", "cargo"]
-
-
-def test_han_and_kana(spark):
-    assert toks(spark, "海东省云川市青石县") == list("海东省云川市青石县")
-    assert toks(spark, "NATION_零五 カタカナー") == ["nation_", "零", "五", "カタカナー"]
-
-
-def test_tokenless_and_null(spark):
-    assert toks(spark, ":=-") == []
-    assert spark.range(1).select(tokenize(F.lit(None).cast("string")).alias("t")).first()["t"] == []
-
-
-def test_long_token_split(spark):
-    assert [len(t) for t in toks(spark, "a" * 600)] == [255, 255, 90]
+@pytest.mark.parametrize(
+    ("text", "tokens"),
+    [
+        ("Red BLUE", ["red", "blue"]),
+        ("o'clock i.e l'été", ["o'clock", "i.e", "l'été"]),  # joined between letters
+        ("3.5 1,024 7.", ["3.5", "1,024", "7"]),  # joined between digits
+        ("v.2 2.v", ["v", "2", "2", "v"]),  # not between a letter and a digit
+        ("mid_night _x", ["mid_night", "_x"]),
+        ("k8s", ["k8s"]),
+        ("左岸 port", ["左", "岸", "port"]),
+        ("スキー ゆき", ["スキー", "ゆ", "き"]),
+        ("(-) / !", []),
+        ("", []),
+        (None, []),
+        ("z" * 520, ["z" * 255, "z" * 255, "z" * 10]),
+    ],
+)
+def test_words(spark, text, tokens):
+    assert spark.range(1).select(tokenize(F.lit(text).cast("string")).alias("t")).first()["t"] == tokens
