@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from docsift.functions import dates, values
 from docsift.functions.text import tokenize
+from docsift.operators.documents import quote_numbers
 from docsift.operators.sequence import running_total
 from docsift.operators.util import schema_broadcast
 from docsift.session import materialize
@@ -50,13 +51,17 @@ BLOCK = 512
 
 
 def json_objects(text: Column, allow_array: bool) -> tuple[Column, Column]:
-    """(objects, well_formed) of a JSON text: an object, or (if allowed) an array of objects."""
+    """(objects, well_formed) of a JSON text: an object, or (if allowed) an array of objects.
+
+    Numbers in the objects are texts, just as they were written.
+    """
     v = F.try_parse_json(text)
+    quoted = F.try_parse_json(quote_numbers(text))
     kind = F.schema_of_variant(v)
     is_obj = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
     is_arr = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
-    items = F.try_variant_get(v, "$", "array<variant>")
-    objs = F.when(is_obj, F.array(v))
+    items = F.try_variant_get(quoted, "$", "array<variant>")
+    objs = F.when(is_obj, F.array(quoted))
     ok = is_obj
     if allow_array:
         objs = objs.when(is_arr, items)

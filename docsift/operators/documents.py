@@ -19,6 +19,11 @@ from docsift.operators.util import schema_broadcast
 JSON_NUMBER = r'''\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
 
 
+def quote_numbers(text: Column) -> Column:
+    """A JSON text with its numbers in quotes, as a parsed number no longer tells how it was written."""
+    return F.regexp_replace(text, JSON_NUMBER, '$1"$2"')
+
+
 def _empty_strings() -> Column:
     return F.array().cast("array<string>")
 
@@ -26,8 +31,7 @@ def _empty_strings() -> Column:
 def _raw_values(v: Column, text: Column) -> tuple[Column, Column]:
     """(is_list, values) of one JSON value, given as a variant and as its text.
 
-    The variant tells the kind. The text comes from a copy of the document with
-    its numbers in quotes, as a parsed number no longer tells how it was written.
+    The variant tells the kind. The text comes from a copy of the document with its numbers in quotes.
     """
     kind = F.schema_of_variant(v)
     is_list = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
@@ -51,7 +55,7 @@ def parse_documents(reqs: DataFrame, rows: DataFrame, fields: DataFrame) -> Data
         "coll_name",
         "received_at",
         F.from_json("doc", "map<string,variant>").alias("_m"),
-        F.from_json(F.regexp_replace("doc", JSON_NUMBER, '$1"$2"'), "map<string,string>").alias("_t"),
+        F.from_json(quote_numbers(F.col("doc")), "map<string,string>").alias("_t"),
     )
     decl = schema_broadcast(fields.select("coll_name", "position", "field", "type", "sort", "stored"))
     joined = parsed.join(decl, "coll_name")
