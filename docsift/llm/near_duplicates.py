@@ -1,11 +1,11 @@
-"""Near-duplicate documents by a MinHash LSH forest.
+"""Near-duplicate documents by bands of MinHash values.
 
 Texts are compared by the Jaccard similarity of their sets of five-word
-shingles. Each tree of the forest is a trie over signatures of MinHash values;
-two texts are candidates if they share a node at the matched depth in any tree.
-That depth starts at the whole signature and is shortened until a pair right at
-the threshold is found with the target recall. All candidates are then compared
-exactly on their full sets.
+shingles. Each of several bands holds some MinHash values of a text; two texts are
+candidates if all values of any band agree. Bands are as long as a pair right at
+the threshold can be found with for the target recall. All candidates are then
+compared exactly on their full sets. In the code a band is a tree and its values
+lead to a node.
 
 Texts with equal sets are one text here, however many copies there are, so
 copies cost nothing beyond counting them. A node with many different texts is
