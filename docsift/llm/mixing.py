@@ -1,56 +1,74 @@
 """Mix the documents of several sources so that every stretch has their target weights.
 
-Each source is cut into blocks of equally many documents. Sources are joined in
-pairs, the two lightest first, until one is left. Where two meet, the k-th block
-of each is due at (k + 1/2) / its share of the pair, so both stay within half a
-block of their exact shares there. A block's slot thus follows from its own
-number and the weights alone, for any number of blocks. On the way from a source
-to the top, weights grow at least as fast as Fibonacci numbers, so these halves
-add up to less than 1.7 blocks, however many slots and sources there are.
+Each source is cut into blocks of equally many documents, and each slot of the
+mixture takes one block. With a share w, a source's block k (from 0) is released
+at slot floor(k / w) and due by slot ceil((k + 1) / w). Every slot goes to the
+released block that is due first. All blocks are then in time, so at no moment
+is a source a whole block away from its exact share.
+
+Slots are scheduled in stretches, each by itself. What a slot gets depends only
+on blocks released since the lightest source's last release: from any state that
+rounds the exact shares, the schedule is the same after that many slots. So each
+stretch starts that much earlier, and equals its part of one long schedule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from decimal import Decimal
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from heapq import heapify, heappop, heappush
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.operators.sequence import dense_number
 
-#: No source is ever this many documents away from its exact share; a block has half as many.
-MOST_APART = 32
-BLOCK_DOCS = MOST_APART // 2
-#: Weights are whole numbers that add up to about this.
-WHOLE = 10**17
+BLOCK_DOCS = 16
+#: Shares are whole parts of about this, so rounding them moves no source by a block within a billion slots.
+WHOLE = 10**9
+STRETCH = 1024
 FLATTEN = 0.5
-MEETINGS = "array<struct<whole: decimal(18,0), own: decimal(18,0), first: int>>"
 
 
-def meetings(weights: Mapping[str | None, float]) -> dict[str | None, list[tuple[int, int, int]]]:
-    """For each source, the pairs that it is part of, from the lowest up: the pair's weight, that of its own side, and 1 for the side that goes first in a tie."""
+def whole_shares(weights: Mapping[str | None, float]) -> dict[str | None, int]:
+    """Weights as whole numbers in the same proportions, in the order in which sources win ties."""
     if weights and min(weights.values()) <= 0:
         raise ValueError("weights must be positive")
     total = sum(map(Fraction, weights.values()))
-    out: dict[str | None, list[tuple[int, int, int]]] = {s: [] for s in weights}
-    waiting = [(max(1, round(Fraction(weights[s]) / total * WHOLE)), k, [s]) for k, s in enumerate(sorted(weights, key=str))]
-    heapify(waiting)
-    while len(waiting) > 1:
-        pair = heappop(waiting), heappop(waiting)
-        whole = pair[0][0] + pair[1][0]
-        for first, (own, _, sources) in zip((1, 0), pair, strict=True):
-            for s in sources:
-                out[s].append((whole, own, first))
-        heappush(waiting, (whole, min(pair[0][1], pair[1][1]), pair[0][2] + pair[1][2]))
-    return out
+    return {s: max(1, round(Fraction(weights[s]) / total * WHOLE)) for s in sorted(weights, key=lambda s: (s is not None, s))}
 
 
-def block_slot(block: str, met: str) -> Column:
-    """The slot of a source's block (from 0), given the column with the source's `meetings`; no two blocks share one."""
-    return F.expr(f"aggregate({met}, cast({block} as bigint), (at, m) -> (cast(2 * at + 1 as decimal(19,0)) * m.whole - m.first) div (2 * m.own))")
+def schedule_blocks(spark: SparkSession, shares: Sequence[int], blocks: Sequence[int], stretch: int = STRETCH) -> DataFrame:
+    """(target, block, slot) for the first blocks of each source: `blocks` of them, by shares from `whole_shares`.
+
+    Sources are known by their place in `shares`. There are as many slots as the
+    source that takes longest needs, so a large source with a tiny share makes
+    for a long schedule.
+    """
+    whole = sum(shares)
+    slots = max((-(-n * whole // own) for own, n in zip(shares, blocks, strict=True)), default=0)
+    warm = whole // min(shares, default=1) + 2
+    stretch = max(stretch, min(warm, 8 * stretch))
+
+    own = f"array({', '.join(f'{s}L' for s in shares)})"
+    ends = f"array({', '.join(f'{n}L' for n in blocks)})"
+    # at the start every source has its exact share, rounded down for all but as many as fill the slots so far
+    floors = f"transform({own}, w -> w * start div {whole})"
+    behind = f"filter(transform({own}, (w, i) -> if(w * start % {whole} > 0, i, null)), i -> i is not null)"
+    extra = f"slice({behind}, 1, cast(start - aggregate({floors}, 0L, (a, n) -> a + n) as int))"
+    done = f"transform({floors}, (n, i) -> if(array_contains({extra}, i), n + 1, n))"
+    released = f"n * {whole} div {own}[i] <= t"
+    due = f"((n + 1) * {whole} + {own}[i] - 1) div {own}[i]"
+    first = f"array_min(transform(a.done, (n, i) -> if({released}, struct({due} as due, i as target, n as block), null)))"
+    step = f"""transform(array({first}), f -> struct(
+        transform(a.done, (n, i) -> if(i = f.target, n + 1, n)) as done,
+        if(t < first_slot, a.taken, array_append(a.taken, struct(f.target as target, f.block as block, t as slot))) as taken))[0]"""
+    nothing = "cast(array() as array<struct<target: int, block: bigint, slot: bigint>>)"
+
+    at = spark.range(-(-slots // stretch)).select((F.col("id") * stretch).alias("first_slot"))
+    at = at.withColumn("start", F.greatest(F.lit(0).cast("long"), F.col("first_slot") - warm)).withColumn("done", F.expr(done) if shares else F.lit(None))
+    taken = F.expr(f"aggregate(sequence(start, first_slot + {stretch - 1}), struct(done, {nothing} as taken), (a, t) -> {step}, a -> a.taken)") if shares else F.expr(nothing)
+    placed = at.select(F.explode(taken).alias("taken")).select("taken.*")
+    return placed.where(F.expr(f"block < {ends}[target]")) if shares else placed
 
 
 def flattened_weights(docs: DataFrame, power: float = FLATTEN) -> dict[str | None, float]:
@@ -65,21 +83,31 @@ def schedule_sources(docs: DataFrame, weights: Mapping[str | None, float]) -> Da
     come in an order that depends on doc_id and text alone. When a source runs
     out, its slots stay empty and the others go on at their own rates; no row is
     left out or repeated. A null source is a source of its own. Sources that
-    `weights` lacks raise an error when they are met.
+    `weights` lacks raise an error. One row for each source reaches Spark's driver.
     """
-    rows = [(s, [(Decimal(whole), Decimal(own), first) for whole, own, first in met]) for s, met in meetings(weights).items()]
-    known = docs.sparkSession.createDataFrame(rows, f"target string, met {MEETINGS}")
+    spark, shares = docs.sparkSession, whole_shares(weights)
+    sizes = {r.source: r["count"] for r in docs.groupBy(F.col("source").cast("string").alias("source")).count().collect()}
+    if unknown := sizes.keys() - shares.keys():
+        raise ValueError(f"no weight for sources {sorted(unknown, key=str)}")
+    slots = schedule_blocks(spark, list(shares.values()), [-(-sizes.get(s, 0) // BLOCK_DOCS) for s in shares])
+    known = spark.createDataFrame([(s, k) for k, s in enumerate(shares)], "name string, target int")
 
     key = [F.col(c) for c in ("doc_id", "text") if c in docs.columns]
     rows = docs.select(F.col("source").cast("string").alias("source"), F.xxhash64(*key).alias("place"), F.struct(*docs.columns).alias("row"))
-    # numbering joins on its group, so a null source needs a name there
-    named = rows.withColumn("group", F.coalesce(F.concat(F.lit("source "), "source"), F.lit("none")))
-    numbered = dense_number(named, ["group"], ["place"], "number").withColumn("block", F.floor((F.col("number") - 1) / BLOCK_DOCS))
-    blocks = numbered.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("target")), "left")
-    unknown = F.raise_error(F.concat(F.lit("no weight for source "), F.coalesce("source", F.lit("null")))).cast("long")
-    return blocks.select("row", "source", "number", F.when(F.col("met").isNull(), unknown).otherwise(block_slot("block", "met")).alias("slot"))
+    rows = rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    numbered = dense_number(rows, ["target"], ["place"], "number").withColumn("block", F.floor((F.col("number") - 1) / BLOCK_DOCS))
+    return numbered.join(slots, ["target", "block"]).select("row", "source", "number", "slot")
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
-    """`docs` in the order of the mixture: written to files, it is the order of the files and of the rows in them."""
-    return schedule_sources(docs, weights).orderBy("slot", "number").select("row.*")
+def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], row_id: Sequence[Column] = ()) -> DataFrame:
+    """`docs` in the order of the mixture: written to files, it is the order of the files and of the rows in them.
+
+    If `row_id` tells rows apart, whole rows move only once their slots are known.
+    """
+    if not row_id:
+        return schedule_sources(docs, weights).orderBy("slot", "number").select("row.*")
+    names = [f"row_id_{k}" for k in range(len(row_id))]
+    ids = [c.alias(n) for c, n in zip(row_id, names, strict=True)]
+    placed = schedule_sources(docs.select("source", F.xxhash64("doc_id", "text").alias("doc_id"), *ids), weights)
+    placed = placed.select(*(F.col("row")[n].alias(n) for n in names), "slot", "number")
+    return docs.select(F.struct(*docs.columns).alias("row"), *ids).join(placed, names).orderBy("slot", "number").select("row.*")

@@ -100,20 +100,21 @@ def test_short_items_and_scripts_without_spaces_are_found():
     assert [set(index.matches(t)) for t in texts] == [{"capital"}, {"sum"}, {"chinese"}, {"brief"}, {"thai"}, {"word"}, set(), set(), set(), set()]
 
 
-@pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, None: 0.5, "d": 0.01}, {"a": 2.0, "b": 1.0}, {"a": 1.0, "b": 0.0001}, {str(k): 1.0 + k % 7 for k in range(40)}, {"a": 1.0}])
-def test_sources_never_drift_from_their_exact_weights(spark, weights):
-    slots = 100_000
-    total = sum(weights.values())
-    taken = np.zeros(slots, int)
-    for source, met in mixing.meetings(weights).items():
-        share = weights[source] / total
-        literal = ", ".join(f"named_struct('whole', {w}BD, 'own', {o}BD, 'first', {f})" for w, o, f in met)
-        column = F.expr(f"cast(array({literal}) as {mixing.MEETINGS})").alias("met")
-        placed = spark.range(int(slots * share) + 3).select("id", column).select(mixing.block_slot("id", "met").alias("slot")).toPandas()["slot"].to_numpy()
-        own = np.bincount(placed[placed < slots], minlength=slots)
-        taken += own
-        assert np.abs(np.cumsum(own) - np.arange(1, slots + 1) * share).max() * mixing.BLOCK_DOCS < 32
-    assert (taken == 1).all()
+@pytest.mark.parametrize("weights", [[1.0, 0.65, 0.72, 0.47, 0.54, 0.05], [2, 1], [1], [5, 5, 5, 1e-2], [0.31, 0.07, 0.22, 0.011, 0.9, 0.4, 0.13]])
+def test_no_source_is_ever_a_block_off(spark, weights):
+    """Stretches scheduled apart equal one long schedule by earliest deadlines."""
+    shares = list(mixing.whole_shares({str(k): w for k, w in enumerate(weights)}).values())
+    whole, slots = sum(shares), 3000
+    blocks = [-(-slots * s // whole) for s in shares]
+    found = {(r.target, r.block): r.slot for r in mixing.schedule_blocks(spark, shares, blocks, 64).collect()}
+    assert len(found) == sum(blocks)
+    taken = [0] * len(shares)
+    for t in range(slots):
+        due = [(-(-(n + 1) * whole // s), k) for k, (n, s) in enumerate(zip(taken, shares)) if n * whole // s <= t]
+        k = min(due)[1]
+        assert found[k, taken[k]] == t
+        taken[k] += 1
+        assert all(abs(n * whole - (t + 1) * s) < whole for n, s in zip(taken, shares))
 
 
 def test_mixture_keeps_every_row(docs, spark):
@@ -121,6 +122,18 @@ def test_mixture_keeps_every_row(docs, spark):
     assert mixed.columns == docs.columns
     assert mixed.exceptAll(docs).count() == docs.exceptAll(mixed).count() == 0
     assert mixing.mix_sources(docs.limit(0), {}).count() == 0
+    with pytest.raises(ValueError, match="no weight"):
+        mixing.mix_sources(docs, {"s": 1})
+
+
+def test_rows_with_an_id_get_the_same_mixture(docs, spark):
+    path = f"{tempfile.mkdtemp(prefix='mixture-')}/docs"
+    docs.write.parquet(path)
+    stored = spark.read.parquet(path)
+    row_id = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    mixed = mixing.mix_sources(stored, mixing.flattened_weights(stored), row_id)
+    assert mixed.columns == docs.columns
+    assert mixed.exceptAll(docs).count() == docs.exceptAll(mixed).count() == 0
 
 
 def test_codes_round_trip():
