@@ -39,7 +39,7 @@ def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put documents in an order that interleaves their sources by weight."""
-    return mix_sources(docs, flattened_weights(docs))
+    return mix_sources(docs, flattened_weights(docs), [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
