@@ -76,6 +76,20 @@ def parse_documents(reqs: DataFrame, rows: DataFrame, fields: DataFrame) -> Data
     )
 
 
+def parse_undeclared(reqs: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per (document, JSON key) with the key's raw texts, for documents whose collection declares nothing.
+
+    Arguments are those of `parse_documents`. Keys that no definition can declare
+    are left out: blank ones, and those that change when lower-cased.
+    """
+    docs = rows.join(reqs.select("batch_id", "coll_name"), "batch_id")
+    texts = F.from_json(quote_numbers(F.col("doc")), "map<string,string>")
+    keys = docs.select("batch_id", "seq", "coll_name", texts.alias("_t"), F.explode(F.from_json("doc", "map<string,variant>")).alias("field", "_v"))
+    keys = keys.where(~values.is_blank(F.col("field")) & (F.lower("field") == F.col("field")))
+    is_list, vals = _raw_values(F.col("_v"), F.try_element_at(F.col("_t"), F.col("field")))
+    return keys.select("batch_id", "seq", "coll_name", "field", is_list.alias("is_list"), vals.alias("values"))
+
+
 def _effective(values_col: Column, is_list: Column, type_col: Column) -> Column:
     """Values that count, before typing: string/store default to [''], text to [],
     point types drop a blank or absent scalar."""
