@@ -10,8 +10,8 @@ are turned into clause rows and matched against a table of document values:
   into an interval of value positions; clauses meet values in blocks of equally
   many positions, so no query is paired with every document of its field, and
   values that lie close together or are equal spread over as many blocks;
-* an object matches a document when all its clauses do (count of matched
-  clauses = clause count).
+* an object starts from its rarest exact value, and its other clauses are
+  looked up for the documents that hold this value.
 """
 
 from __future__ import annotations
@@ -255,23 +255,60 @@ def range_matches(ranges: DataFrame, points: DataFrame, carry: list[str]) -> Dat
     return pairs.select(*carry, "batch_id", "seq")
 
 
+def _in_range() -> Column:
+    """Whether a document's value lies in the range of a clause; only a string range can leave out its bounds."""
+    text, low, high = F.col("v_s"), F.col("lo_s"), F.col("hi_s")
+    return (
+        F.when(low.isNotNull(), ((text > low) | (F.col("lo_incl") & (text == low))) & ((text < high) | (F.col("hi_incl") & (text == high))))
+        .when(F.col("lo_l").isNotNull(), F.col("v_l").between(F.col("lo_l"), F.col("hi_l")))
+        .otherwise(F.col("v_d").between(F.col("lo_d"), F.col("hi_d")))
+    )
+
+
+def _match_ranges(clauses: DataFrame, points: DataFrame, carry: list[str]) -> DataFrame:
+    """Documents that satisfy every clause of objects that have ranges alone."""
+    hits = range_matches(clauses, points, ["qid", "obj_idx", "clause_idx", "n_clauses", *carry])
+    grouped = hits.groupBy("qid", "obj_idx", *carry, "batch_id", "seq").agg(F.count_distinct("clause_idx").alias("hit"), F.max("n_clauses").alias("n"))
+    return grouped.where("hit = n").drop("hit", "n")
+
+
 def match_objects(clauses: DataFrame, points: DataFrame, carry: list[str], doc_filter=None) -> DataFrame:
     """(query, object, document) triples where the document satisfies every clause.
 
+    Each object starts from the value that the fewest documents hold, and its other
+    clauses are looked up for these documents alone. So a common word next to a
+    rare one costs no more than the rare one. Objects without an exact value are
+    matched by their ranges.
+
     `carry` lists clause columns kept in the output (qid and obj_idx always);
-    `doc_filter(df)` may drop (clause, document) pairs before counting, e.g. to
-    keep only documents added before a delete request.
+    `doc_filter(df)` may drop (query, document) pairs before the other clauses are
+    checked, e.g. to keep only documents added before a delete request.
     """
-    keep = ["qid", "obj_idx", "clause_idx", "n_clauses", *carry]
-    eq = clauses.filter(F.col("kind") == "eq").select(*keep, "coll_name", "field", "eq_key")
-    eq_hits = eq.join(points.select("coll_name", "field", "eq_key", "batch_id", "seq"), ["coll_name", "field", "eq_key"])
-    eq_hits = eq_hits.select(*keep, "batch_id", "seq")
-    rng = clauses.filter(F.col("kind") == "range")
-    rng_hits = range_matches(rng, points, keep)
-    hits = eq_hits.unionByName(rng_hits)
+    query, value, document = ["qid", "obj_idx"], ["coll_name", "field", "eq_key"], ["batch_id", "seq"]
+    out = [*query, *carry, *document]
+    exact = clauses.where("kind = 'eq'")
+    held = points.join(exact.select(*value).distinct(), value, "left_semi").groupBy(*value).agg(F.count("*").alias("held"))
+    rarity = F.struct(F.coalesce("held", F.lit(0)).alias("held"), "clause_idx")
+    lead = exact.join(held, value, "left").groupBy(*query).agg(F.min(rarity)["clause_idx"].alias("clause_idx")).transform(materialize)
+
+    first = exact.join(lead, [*query, "clause_idx"]).select(*dict.fromkeys([*query, "clause_idx", "n_clauses", *value, *carry]))
+    hits = first.join(points.select(*value, *document), value).select("clause_idx", "n_clauses", *out).distinct()
     if doc_filter is not None:
-        hits = doc_filter(hits)
-    grouped = hits.groupBy("qid", "obj_idx", *carry, "batch_id", "seq").agg(
-        F.count_distinct("clause_idx").alias("_hit"), F.max("n_clauses").alias("_n")
-    )
-    return grouped.filter(F.col("_hit") == F.col("_n")).drop("_hit", "_n")
+        hits = doc_filter(hits).select("clause_idx", "n_clauses", *out)
+    hits = hits.transform(materialize)
+
+    several = hits.where("n_clauses > 1").select(*query, *document, F.col("clause_idx").alias("lead"))
+    bounds = ["lo_s", "hi_s", "lo_incl", "hi_incl", "lo_l", "hi_l", "lo_d", "hi_d"]
+    others = several.join(clauses.select(*query, "clause_idx", "kind", *value, *bounds), query).where("clause_idx <> lead")
+    equal = others.where("kind = 'eq'").join(points.select(*value, *document), [*value, *document], "left_semi")
+    own = points.where("type <> 'text'").select("coll_name", "field", *document, "v_s", "v_l", "v_d")
+    within = others.where("kind = 'range'").join(own, ["coll_name", "field", *document]).where(_in_range())
+    met = equal.select(*query, *document, "clause_idx").union(within.select(*query, *document, "clause_idx"))
+    met = met.groupBy(*query, *document).agg(F.count_distinct("clause_idx").alias("met"))
+    found = hits.join(met, [*query, *document], "left").where("coalesce(met, 0) = n_clauses - 1").select(*out)
+
+    alone = clauses.join(lead, query, "left_anti")
+    if alone.isEmpty():
+        return found
+    ranged = _match_ranges(alone, points, carry)
+    return found.union((doc_filter(ranged) if doc_filter is not None else ranged).select(*out))
