@@ -2,6 +2,7 @@
 
 import pytest
 
+from docsift.plans import logs
 from docsift.plans.log_reports import message_patterns, time_report, traced_answers
 from docsift.plans.logs import days_with_matches, hits_per_day, page_hits
 
@@ -34,6 +35,24 @@ def test_no_more_than_ten_hits_of_a_page_are_reported(spark):
     assert [r["hits"] for r in page_hits(view_of(spark, [("2026-05-04", n, "open") for n in range(30)]), asked).collect()] == [10]
 
 
+@pytest.fixture
+def sought(monkeypatch):
+    """How many searches each call matches with the lines."""
+    counts = []
+    match = logs._matching_lines
+    monkeypatch.setattr(logs, "_matching_lines", lambda view, asked, terms=None: counts.append(asked.count()) or match(view, asked, terms))
+    return counts
+
+
+def test_equal_page_searches_are_matched_once(spark, sought):
+    view = view_of(spark, [("2026-05-04", 1, "valve open"), ("2026-05-04", 12, "open"), ("2026-05-04", 13, "open valve")])
+    cases = [("open valve", 10), ("VALVE open", 10), ("valve, open open", 20), (None, 10)]
+    asked = spark.createDataFrame([(k, "2026-05-04", *c) for k, c in enumerate(cases)], "sid long, day string, search string, page_size int")
+    found = sorted((r["sid"], r["page"], r["hits"]) for r in page_hits(view, asked).collect())
+    assert found == [(0, 1, 1), (0, 2, 1), (1, 1, 1), (1, 2, 1), (2, 1, 2)]
+    assert sought == [1]
+
+
 def test_days_end_at_the_first_day_without_lines(spark):
     view = view_of(spark, [("2026-05-01", 1, "red"), ("2026-05-03", 1, "red"), ("2026-05-04", 1, "blue"), ("2026-05-05", 1, "red")])
     cases = [("red", "2026-05-05"), ("red", "2026-05-04"), ("blue", "2026-05-03"), ("red", "2026-05-02"), ("--", "2026-05-05")]
