@@ -61,6 +61,16 @@ def test_days_end_at_the_first_day_without_lines(spark):
     assert found == [(0, 1, "2026-05-05"), (0, 2, "2026-05-03"), (1, 1, "2026-05-03")]
 
 
+def test_equal_day_searches_are_matched_once(spark, sought):
+    view = view_of(spark, [("2026-05-04", 1, "red pump"), ("2026-05-05", 1, "red"), ("2026-05-06", 1, "pump red")])
+    cases = [("red pump", "2026-05-06"), ("PUMP red", "2026-05-05"), ("pump: red", "2026-05-06"), ("--", "2026-05-06")]
+    asked = spark.createDataFrame([(k, *c) for k, c in enumerate(cases)], "sid long, search string, start string")
+    found = sorted((r["sid"], r["pos"], r["day"]) for r in days_with_matches(view, asked).collect())
+    both = [(1, "2026-05-06"), (2, "2026-05-04")]
+    assert found == [*((0, *day) for day in both), (1, 1, "2026-05-04"), *((2, *day) for day in both)]
+    assert sought == [1]
+
+
 def test_hits_per_day_match_equal_sets_of_tokens_once(spark):
     view = view_of(spark, [("2026-05-01", 1, "pump A on"), ("2026-05-01", 2, "pump b"), ("2026-05-03", 1, "on a pump on")])
     asked = spark.createDataFrame([("a PUMP",), ("pump a a",), ("pump",), (" ",), (None,), ("gone",)], "search string")
