@@ -71,6 +71,28 @@ def test_equal_day_searches_are_matched_once(spark, sought):
     assert sought == [1]
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The terms of log lines that a search stores."""
+    terms = set()
+    store = logs.materialize
+
+    def keep(df):
+        if {"term", "number"} <= set(df.columns):
+            terms.update(r["term"] for r in df.select("term").collect())
+        return store(df)
+
+    monkeypatch.setattr(logs, "materialize", keep)
+    return terms
+
+
+def test_day_lists_store_only_the_terms_sought(spark, stored):
+    view = view_of(spark, [("2026-05-04", 1, "red pump on"), ("2026-05-04", 2, "blue pump")])
+    asked = spark.createDataFrame([(0, "pump red", "2026-05-04")], "sid long, search string, start string")
+    assert [r["day"] for r in days_with_matches(view, asked).collect()] == ["2026-05-04"]
+    assert stored == {"pump", "red"}
+
+
 def test_hits_per_day_match_equal_sets_of_tokens_once(spark):
     view = view_of(spark, [("2026-05-01", 1, "pump A on"), ("2026-05-01", 2, "pump b"), ("2026-05-03", 1, "on a pump on")])
     asked = spark.createDataFrame([("a PUMP",), ("pump a a",), ("pump",), (" ",), (None,), ("gone",)], "search string")
