@@ -93,6 +93,13 @@ def test_day_lists_store_only_the_terms_sought(spark, stored):
     assert stored == {"pump", "red"}
 
 
+def test_hits_per_day_store_only_the_terms_sought(spark, stored):
+    view = view_of(spark, [("2026-05-04", 1, "red pump on"), ("2026-05-05", 2, "blue pump")])
+    asked = spark.createDataFrame([("blue",), ("pump on",)], "search string")
+    assert sorted(map(tuple, hits_per_day(view, asked).collect())) == [("blue", "2026-05-05", 1), ("pump on", "2026-05-04", 1)]
+    assert stored == {"blue", "pump", "on"}
+
+
 def test_hits_per_day_match_equal_sets_of_tokens_once(spark):
     view = view_of(spark, [("2026-05-01", 1, "pump A on"), ("2026-05-01", 2, "pump b"), ("2026-05-03", 1, "on a pump on")])
     asked = spark.createDataFrame([("a PUMP",), ("pump a a",), ("pump",), (" ",), (None,), ("gone",)], "search string")
