@@ -100,6 +100,15 @@ def test_hits_per_day_store_only_the_terms_sought(spark, stored):
     assert stored == {"blue", "pump", "on"}
 
 
+def test_lines_of_single_words_are_counted_not_stored(spark, monkeypatch):
+    rows, store = [], logs.materialize
+    monkeypatch.setattr(logs, "materialize", lambda df: rows.append(df.count() if {"term", "day"} <= set(df.columns) else 0) or store(df))
+    view = view_of(spark, [("2026-05-04", k, "pump on" if k else "red pump") for k in range(50)])
+    asked = spark.createDataFrame([("pump",), ("on",)], "search string")
+    assert sorted(map(tuple, hits_per_day(view, asked).collect())) == [("on", "2026-05-04", 49), ("pump", "2026-05-04", 50)]
+    assert max(rows) == 2
+
+
 def test_hits_per_day_match_equal_sets_of_tokens_once(spark):
     view = view_of(spark, [("2026-05-01", 1, "pump A on"), ("2026-05-01", 2, "pump b"), ("2026-05-03", 1, "on a pump on")])
     asked = spark.createDataFrame([("a PUMP",), ("pump a a",), ("pump",), (" ",), (None,), ("gone",)], "search string")
