@@ -12,14 +12,16 @@ from __future__ import annotations
 import hashlib
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsift.llm.text_arrays import BASE, code_points, mix, span_hashes, spans, white_space
+from docsift.session import materialize
 
 KINDS = ["assign", "access", "hex", "tagged"]
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -198,7 +200,7 @@ def possible_secrets(local: np.ndarray, moves: np.ndarray) -> list[tuple[int, in
 
 
 def _digits(text: str) -> float:
-    return len(re.findall("[0-9]", text)) / max(1, len(text))
+    return sum(map(text.count, string.digits)) / max(1, len(text))
 
 
 def _training_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,6 +217,27 @@ def _training_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "passage", "digits", "spans"])
 
 
+def _first_of_each(sample: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps, of the passages of a task, the first `sample` with secrets and as many without."""
+
+    def first(passages: pa.Table) -> pa.Table:
+        keys = [("order", "ascending"), ("doc_id", "ascending")]
+        passages = passages.take(pc.sort_indices(passages, sort_keys=keys, null_placement="at_start"))
+        secret = pc.greater(pc.list_value_length(passages["spans"]), 0)
+        return pa.concat_tables([passages.filter(secret)[:sample], passages.filter(pc.invert(secret))[:sample]])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            kept.append(batch)
+            if sum(b.num_rows for b in kept) > 8 * sample:
+                kept = first(pa.Table.from_batches(kept)).to_batches()
+        if kept:
+            yield from first(pa.Table.from_batches(kept)).to_batches()
+
+    return keep
+
+
 def _draw_secret(random: np.random.Generator) -> tuple[str, str, str]:
     """A made-up key with what stands before and after it: characters drawn at random or, where a name announces it, sometimes words run together."""
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/_-", string.ascii_letters]
@@ -233,6 +256,7 @@ def learn_field(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, np.n
     """Learn the field from `sample` passages of `docs` at most with secrets and as many without, picked by a hash."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_training_passages, "doc_id long, passage string, digits double, spans array<int>")
     ranked = rows.where("length(passage) < 2000").withColumn("order", F.xxhash64("passage"))
+    ranked = ranked.mapInArrow(_first_of_each(sample), ranked.schema).transform(materialize)  # texts are read once for both kinds
     random, examples = np.random.default_rng(SEED), []
     for some in ("size(spans) > 0", "size(spans) = 0"):
         for r in ranked.where(some).orderBy("order", "doc_id").limit(sample).collect():

@@ -223,6 +223,21 @@ def test_secret_patterns():
     assert secret_spans.pattern_spans("") == []
 
 
+def test_secret_field_learns_from_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # keys made up for the test
+    rows = [(k, f"build {k} of the week " + "0f" * 12 if k % 2 else f"call {k} people at noon") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    secret_spans.learn_field(docs.mapInArrow(count, docs.schema), sample=3)
+    assert read.value == 20
+
+
 def test_secret_field_finds_other_keys(spark):
     """Made-up keys in made-up texts; one kind is in no pattern."""
     rows = [(k, f'{prose(k, 20)} token = "{random.Random(k).randbytes(20).hex()}" {prose(-k, 20)}') for k in range(40)]
