@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from docsift.operators import clauses as C
 
 TYPES = {"tag": "string", "body": "text", "n": "int", "x": "double"}
@@ -44,3 +46,19 @@ def test_objects_match_documents_that_satisfy_all_clauses(spark):
     assert len(found) == len(set(found)) and set(found) == wanted
     later = C.match_objects(clauses, own, ["coll_name"], doc_filter=lambda hits: hits.where("batch_id > qid")).collect()
     assert {(r.qid, r.batch_id) for r in later} == {(q, k) for q, k in wanted if k > q}
+
+
+def test_values_of_documents_are_read_once(spark):
+    # made up: 40 documents of two words, and objects that ask for both words
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(seq):
+        read.add(1)
+        return seq
+
+    words = [("c", "body", "text", k, 0, w, w, None, None) for k in range(40) for w in (f"w{k % 4}", "all")]
+    asked = [(q, 0, i, 2, "c", "body", "text", "eq", w, None, None, True, True, None, None, None, None) for q in range(3) for i, w in enumerate((f"w{q}", "all"), 1)]
+    own = spark.createDataFrame(words, "coll_name string, field string, type string, batch_id long, seq int, eq_key string, v_s string, v_l long, v_d double")
+    found = C.match_objects(spark.createDataFrame(asked, COLUMNS), own.withColumn("seq", F.udf(noted, "int")("seq")), [])
+    assert sorted((r.qid, r.batch_id) for r in found.collect()) == [(q, k) for q in range(3) for k in range(q, 40, 4)]
+    assert 0 < read.value <= len(words)
