@@ -130,3 +130,16 @@ def test_retention_is_seen_by_searches(spark, folder):
     lines, terms = jobs.read_log_collection(spark, out)
     assert {r["day"] for r in lines.union(lines).collect()} == {r["day"] for r in terms.collect()} == {"2026-11-02"}
     assert logs.log_view(spark, folder).count() == 4
+
+
+def test_postings_of_a_common_term_spread_over_files(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = f"{tempfile.mkdtemp(prefix='docsift-postings-')}/postings"
+        found = spark.range(4000).selectExpr("'notices' coll_name", "'title' field", "'the' term", "id batch_id", "0 seq", "1 tf")
+        commits.write_postings(found, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    files = spark.read.parquet(path).selectExpr("_metadata.file_path file").groupBy("file").count().collect()
+    assert sum(f["count"] for f in files) == 4000 and max(f["count"] for f in files) < 2000
